@@ -248,3 +248,41 @@ SELECT source, run_date, brewery_type, NULLIF(loc, '') AS state_province,
        CAST(COUNT(id) AS BIGINT) AS qtd_breweries
 FROM kept GROUP BY source, run_date, brewery_type, NULLIF(loc, '')
 """
+
+
+def raw_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every landed row as JSON lines under its run date and read them back."""
+    from lakestrata.schema import LANDED_SCHEMA
+    from lakestrata.sources.raw_json import read_json_lines, write_json_lines
+    root = scratch_path(spark, "raw-json") + "/landed"
+    landed = landed_records(spark, data_dir).select(*LANDED_SCHEMA.fieldNames())
+    write_json_lines(landed, root)
+    return read_json_lines(spark, root, LANDED_SCHEMA)
+
+
+RAW_JSON_ROUNDTRIP_SQL = """
+SELECT source, run_date, page, pos, fetched_at, id, name, brewery_type, address_1, address_2,
+       address_3, city, state_province, postal_code, country, longitude, latitude, phone,
+       website_url, state
+FROM landed_records
+"""
+
+
+def json_array_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each landed snapshot as one indented JSON array document and read it back."""
+    from lakestrata.schema import LANDED_SCHEMA
+    from lakestrata.sources.raw_json import read_json_arrays, write_json_arrays
+    root = scratch_path(spark, "json-arrays") + "/landed"
+    landed = landed_records(spark, data_dir).select(*LANDED_SCHEMA.fieldNames())
+    rows = landed.withColumn("run_date", F.date_format("run_date", "yyyy-MM-dd"))
+    write_json_arrays(rows, root, ["run_date", "source"], ["page", "pos"])
+    back = read_json_arrays(spark, root)
+    return back.select("source", "run_date", "page", "pos", "id", "name", "brewery_type",
+                       LOCATION, "state", "longitude", "latitude")
+
+
+JSON_ARRAY_ROUNDTRIP_SQL = """
+SELECT source, strftime(run_date, '%Y-%m-%d') AS run_date, CAST(page AS BIGINT) AS page,
+       CAST(pos AS BIGINT) AS pos, id, name, brewery_type, state_province, state, longitude, latitude
+FROM landed_records
+"""

@@ -17,16 +17,20 @@ from pyspark.sql import functions as F
 
 from lakestrata.functions.text import canonical_key
 
-FEATURE_TEXT = F.concat_ws(" ", F.coalesce(F.col("name"), F.lit("")),
-                           F.concat(F.lit("city_"), F.coalesce(F.col("city"), F.lit(""))),
-                           F.concat(F.lit("loc_"), F.coalesce(F.col("state_province"), F.lit(""))))
+
+def feature_text():
+    """Name words plus city and location tokens, lower-cased."""
+    return F.lower(F.concat_ws(
+        " ", F.coalesce(F.col("name"), F.lit("")),
+        F.concat(F.lit("city_"), F.coalesce(F.col("city"), F.lit(""))),
+        F.concat(F.lit("loc_"), F.coalesce(F.col("state_province"), F.lit("")))))
 
 
 def _prepared(curated: DataFrame) -> DataFrame:
     t = canonical_key(F.col("brewery_type"))
     return curated.select("source", "run_date", "id", "name", "city", "state_province",
                           "brewery_type", F.when(t != "", t).alias("type_key"),
-                          F.lower(FEATURE_TEXT).alias("text"))
+                          feature_text().alias("text"))
 
 
 def type_model_pipeline(num_features: int = 1 << 16) -> Pipeline:

@@ -32,9 +32,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; lakestrata keeps intermediate tables "
-            "in that shared folder")
+        # Without a configured checkpoint folder, use one under the warehouse directory,
+        # which a cluster keeps on shared storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_lakestrata_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -64,4 +66,4 @@ def stage_parquet(df: DataFrame, label: str, partition_by: list[str] | None = No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

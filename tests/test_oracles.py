@@ -1,0 +1,45 @@
+"""Each job with reference SQL matches DuckDB running that SQL over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import duck, normalize, rows_of
+from lakestrata.jobs import curated, feed, landed
+
+CASES = [
+    (feed, "late_pages"),
+    (landed, "fill_fallback"), (landed, "dedup_first_arrival"), (landed, "null_location_rows"),
+    (landed, "blank_location_rows"), (landed, "location_fallback_usage"),
+    (landed, "group_count_raw"), (landed, "validate_required"), (landed, "validation_gate"),
+    (landed, "preview_rows"), (landed, "stage_row_counts"), (landed, "silver_quality_counts"),
+    (landed, "curate_silver"), (landed, "backfill_range"), (landed, "raw_json_roundtrip"),
+    (landed, "json_array_roundtrip"),
+    (curated, "summarize_gold"), (curated, "sort_summary"), (curated, "top_k_summary"),
+    (curated, "largest_locations"), (curated, "type_share_by_location"),
+    (curated, "summary_rollup"), (curated, "unknown_location_rows"),
+    (curated, "silver_key_check"), (curated, "brewery_presence"), (curated, "snapshot_diff"),
+    (curated, "name_changes"), (curated, "min_count_alerts"),
+    (curated, "current_breweries_upsert"), (curated, "dated_snapshot_read"),
+    (curated, "partition_read"), (curated, "partitioned_sink_counts"),
+    (curated, "summary_overwrite"),
+]
+
+
+@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_matches_reference_sql(spark, data_root, module, name, folder):
+    data_dir = f"{data_root}/{folder}"
+    got = rows_of(getattr(module, name)(spark, data_dir))
+    sql = getattr(module, name.upper() + "_SQL")
+    expected = duck(data_dir).execute(sql).fetchall()
+    assert normalize(got) == normalize(expected)
+
+
+def test_sorted_outputs_keep_their_order(spark, small):
+    got = rows_of(curated.summarize_gold(spark, small))
+    expected = duck(small).execute(curated.SUMMARIZE_GOLD_SQL).fetchall()
+    assert got == [tuple(r) for r in expected]
+    got = rows_of(curated.sort_summary(spark, small))
+    expected = duck(small).execute(curated.SORT_SUMMARY_SQL).fetchall()
+    assert got == [tuple(r) for r in expected]
