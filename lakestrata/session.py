@@ -17,6 +17,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # Lake layers hold one folder per run date and location; list them with a Spark
+        # job instead of one driver thread once there are more than a few.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

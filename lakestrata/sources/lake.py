@@ -3,7 +3,7 @@
 Layout under a lake root (any Hadoop filesystem URI)::
 
     bronze/breweries/run_date=YYYY-MM-DD/        JSON lines {source, page, pos, record}
-    silver/breweries/run_date=YYYY-MM-DD/source=…/state_province=…/   Parquet
+    silver/breweries/run_date=YYYY-MM-DD/state_province=…/    Parquet
     gold/brewery_summary/run_date=YYYY-MM-DD/    Parquet, unpartitioned
 
 Every date folder is written by its own Spark job in overwrite mode, so a rerun replaces the
@@ -145,10 +145,14 @@ class Lake:
         )
 
     def write_silver(self, curated: DataFrame, dates) -> None:
-        """Replace the given dates of silver, partitioned by source and location."""
+        """Replace the given dates of silver, partitioned by location.
+
+        Rows are rebalanced on (run_date, location) first so that each location folder is
+        written by few tasks; adaptive execution splits a hot location into several files
+        instead of one oversized task."""
         cols = CURATED_SCHEMA.fieldNames()
-        df = curated.select(*cols).hint("rebalance", "run_date", "source", "state_province")
-        self._write_dates(df, SILVER, dates, "parquet", ("source", "state_province"))
+        df = curated.select(*cols).hint("rebalance", "run_date", "state_province")
+        self._write_dates(df, SILVER, dates, "parquet", ("state_province",))
 
     def read_silver(self, run_dates=None) -> DataFrame:
         """Curated rows of the given (default: all finished) dates, partition values as text."""
