@@ -38,18 +38,35 @@ def page_union(pages: DataFrame, fields: list[str]) -> DataFrame:
     return out.dropDuplicates(SLOT)
 
 
+def running_total(df: DataFrame, keys: list[str], order: str, value: str, out: str,
+                  block: int = 4096) -> DataFrame:
+    """Add ``out``, the sum of ``value`` over rows of the same ``keys`` with ``order`` up to
+    the current row (``order`` is an integer, unique within a group).
+
+    A two-level prefix sum, so no task ever holds a whole group: rows are cut into blocks of
+    ``block`` consecutive ``order`` values; block totals are summed by a window over one row
+    per block, and each row adds the running sum inside its own block."""
+    blk = F.floor(F.col(order) / block).alias("_blk")
+    with_blk = df.withColumn("_blk", blk)
+    totals = with_blk.groupBy(*keys, "_blk").agg(F.sum(value).alias("_bt"))
+    before = F.sum("_bt").over(Window.partitionBy(*keys).orderBy("_blk")
+                               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(*keys, "_blk", F.coalesce(before, F.lit(0)).alias("_off"))
+    inside = F.sum(value).over(Window.partitionBy(*keys, "_blk").orderBy(order)
+                               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (with_blk.join(offsets, [*keys, "_blk"])
+            .withColumn(out, (F.col("_off") + inside).cast("bigint"))
+            .drop("_blk", "_off"))
+
+
 def page_progress(pages: DataFrame) -> DataFrame:
     """Elements per page before the end of each readable snapshot and the running total."""
     meta = page_meta(pages)
     ok = checked_small(readable_snapshots(pages).select(*SNAPSHOT, "end_page"))
-    listed = meta.join(ok, SNAPSHOT).where(F.col("page") < F.col("end_page"))
-    w = (Window.partitionBy(*SNAPSHOT).orderBy("page")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return listed.select(
-        *PAGE_KEY,
-        F.col("elements").cast("bigint").alias("page_rows"),
-        F.sum(F.col("elements").cast("bigint")).over(w).alias("running_rows"),
-    )
+    listed = (meta.join(ok, SNAPSHOT).where(F.col("page") < F.col("end_page"))
+              .select(*PAGE_KEY, F.col("elements").cast("bigint").alias("page_rows")))
+    return running_total(listed, SNAPSHOT, "page", "page_rows", "running_rows").select(
+        *PAGE_KEY, "page_rows", "running_rows")
 
 
 def shape_violations(pages: DataFrame) -> DataFrame:

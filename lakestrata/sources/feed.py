@@ -53,8 +53,9 @@ def snapshot_bounds(meta: DataFrame) -> DataFrame:
     valid page before the end whose body is not an array), records (array elements before
     the end) and elements_before_not_array (elements on array pages before that page).
     """
-    ends = checked_small(end_pages(meta))
-    m = meta.join(ends, SNAPSHOT)
+    # Both sides hold one small row per page or snapshot (no bodies), so a plain join is
+    # cheap at any size.
+    m = meta.join(end_pages(meta), SNAPSHOT)
     before = (F.col("page") >= 1) & (F.col("page") < F.col("end_page"))
     bad = (F.col("status") != 200) | F.col("kind").isNull()
     agg = m.groupBy(*SNAPSHOT).agg(

@@ -28,6 +28,7 @@ _DATE_RE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 BRONZE = ("bronze", "breweries")
 SILVER = ("silver", "breweries")
 GOLD = ("gold", "brewery_summary")
+ROWS_PER_FILE = 1_000_000
 
 
 def parse_run_date(value) -> dt.date:
@@ -144,14 +145,19 @@ class Lake:
             F.variant_get(v, "$.record", "variant").alias("record"),
         )
 
-    def write_silver(self, curated: DataFrame, dates) -> None:
+    def write_silver(self, curated: DataFrame, dates, rows: int | None = None) -> None:
         """Replace the given dates of silver, partitioned by location.
 
         Rows are rebalanced on (run_date, location) first so that each location folder is
         written by few tasks; adaptive execution splits a hot location into several files
-        instead of one oversized task."""
+        instead of one oversized task. When the row count is known, it sets the number of
+        write tasks (about a million rows each, at least one per core)."""
         cols = CURATED_SCHEMA.fieldNames()
-        df = curated.select(*cols).hint("rebalance", "run_date", "state_province")
+        hint = ["run_date", "state_province"]
+        if rows is not None:
+            tasks = max(self.spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_FILE))
+            hint = [tasks, *hint]
+        df = curated.select(*cols).hint("rebalance", *hint)
         self._write_dates(df, SILVER, dates, "parquet", ("state_province",))
 
     def read_silver(self, run_dates=None) -> DataFrame:
@@ -161,9 +167,9 @@ class Lake:
     def write_gold(self, summary: DataFrame, dates) -> None:
         """Replace the given dates of the summary, unpartitioned within a date and sorted by
         source, location and type."""
-        df = (summary.select(*SUMMARY_SCHEMA.fieldNames())
-              .orderBy("run_date", "source", F.col("state_province").asc_nulls_first(),
-                       F.col("brewery_type").asc_nulls_first()))
+        df = (summary.select(*SUMMARY_SCHEMA.fieldNames()).repartition("run_date")
+              .sortWithinPartitions("run_date", "source", F.col("state_province").asc_nulls_first(),
+                                    F.col("brewery_type").asc_nulls_first()))
         self._write_dates(df, GOLD, dates, "parquet")
 
     def read_gold(self, run_dates=None) -> DataFrame:

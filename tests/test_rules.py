@@ -171,3 +171,15 @@ def test_run_date_is_checked_before_any_path(spark, tmp_path):
     with pytest.raises(ValueError):
         lake.date_path(("silver", "breweries"), "../../etc")
     assert not (tmp_path / "lake").exists()
+
+
+def test_running_total_crosses_blocks(spark):
+    from lakestrata.operators.pages import running_total
+    rows = [("s", D, p, p % 7) for p in range(1, 300)]
+    df = spark.createDataFrame(rows, "source string, run_date date, page int, n bigint")
+    got = {r.page: r.total for r in running_total(df, ["source", "run_date"], "page", "n", "total",
+                                                   block=16).collect()}
+    acc = 0
+    for p in range(1, 300):
+        acc += p % 7
+        assert got[p] == acc
