@@ -216,16 +216,61 @@ def changed_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.changed_field_counts(curated_breweries(spark, data_dir))
 
 
+_CURATED_FIELDS = CURATED_SCHEMA.fieldNames()[2:]
+
+CHANGED_FIELD_COUNTS_SQL = _PREV_SQL + """,
+j AS (SELECT c.source, c.run_date, """ + ", ".join(
+    f"CAST(c.{f} IS DISTINCT FROM p.{f} AS INTEGER) AS ch_{f}" for f in _CURATED_FIELDS) + """
+      FROM k c JOIN d ON c.source = d.source AND c.run_date = d.run_date
+      JOIN k p ON p.source = c.source AND p.run_date = d.prev AND p.id = c.id),
+sums AS (SELECT source, run_date, """ + ", ".join(
+    f"SUM(ch_{f}) AS {f}" for f in _CURATED_FIELDS) + """ FROM j GROUP BY source, run_date),
+later AS (SELECT source, run_date FROM d WHERE prev IS NOT NULL)
+""" + " UNION ALL ".join(
+    f"SELECT later.source, later.run_date, '{f}' AS field, "
+    f"CAST(COALESCE(sums.{f}, 0) AS BIGINT) AS changed FROM later LEFT JOIN sums USING (source, run_date)"
+    for f in _CURATED_FIELDS) + "\n"
+
+
 def churn_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breweries opened and closed per location between consecutive run dates."""
     return H.churn_by_location(curated_breweries(spark, data_dir))
 
 
+CHURN_BY_LOCATION_SQL = _PREV_SQL + """,
+cur AS (SELECT k.* FROM k JOIN d USING (source, run_date) WHERE d.prev IS NOT NULL),
+prv AS (SELECT k.*, d2.run_date AS later FROM k JOIN d d2 ON d2.source = k.source AND d2.prev = k.run_date),
+opened AS (SELECT c.source, c.run_date, c.state_province, 1 AS o, 0 AS x FROM cur c
+           LEFT JOIN prv p ON c.source = p.source AND c.run_date = p.later AND c.id = p.id
+           WHERE p.id IS NULL),
+closed AS (SELECT p.source, p.later AS run_date, p.state_province, 0 AS o, 1 AS x FROM prv p
+           LEFT JOIN cur c ON c.source = p.source AND c.run_date = p.later AND c.id = p.id
+           WHERE c.id IS NULL)
+SELECT source, run_date, state_province, CAST(SUM(o) AS BIGINT) AS opened, CAST(SUM(x) AS BIGINT) AS closed
+FROM (SELECT * FROM opened UNION ALL SELECT * FROM closed) GROUP BY source, run_date, state_province
+"""
+
+
 def type_location_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each (type, location) count with the previous run date's count and the change."""
     return H.type_location_trend(curated_breweries(spark, data_dir))
 
 
+TYPE_LOCATION_TREND_SQL = """
+WITH s AS (SELECT source, run_date, brewery_type, state_province, CAST(COUNT(id) AS BIGINT) AS q
+           FROM curated_breweries GROUP BY ALL),
+d AS (SELECT source, run_date, LAG(run_date) OVER (PARTITION BY source ORDER BY run_date) AS prev
+      FROM (SELECT DISTINCT source, run_date FROM curated_breweries)),
+t AS (SELECT s.source, s.run_date, s.brewery_type, s.state_province, s.q AS qtd_breweries,
+             CASE WHEN d.prev IS NULL THEN NULL ELSE CAST(COALESCE(p.q, 0) AS BIGINT) END AS prev_qtd
+      FROM s JOIN d ON s.source = d.source AND s.run_date = d.run_date
+      LEFT JOIN s p ON p.source = s.source AND p.run_date = d.prev
+                   AND p.brewery_type IS NOT DISTINCT FROM s.brewery_type
+                   AND p.state_province IS NOT DISTINCT FROM s.state_province)
+SELECT *, qtd_breweries - prev_qtd AS delta FROM t
+"""
+
+
 def min_count_alerts(spark: SparkSession, data_dir: str, min_rows: int = 1,
                      max_drop: float = 0.1) -> DataFrame:
     """Snapshots missing, too small, or shrunk too much since the previous calendar date."""

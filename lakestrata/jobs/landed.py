@@ -84,6 +84,16 @@ def location_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.location_variants(landed_records(spark, data_dir))
 
 
+LOCATION_VARIANTS_SQL = """
+WITH v AS (SELECT state_province, COUNT(*) AS rows FROM landed_records
+           WHERE state_province IS NOT NULL GROUP BY state_province),
+c AS (SELECT lower(regexp_replace(state_province, '^\\s+|\\s+$', '', 'g')) AS canonical,
+             state_province, CAST(rows AS BIGINT) AS rows FROM v)
+SELECT canonical, state_province, rows FROM c
+WHERE canonical <> '' AND canonical IN (SELECT canonical FROM c GROUP BY canonical HAVING COUNT(*) >= 2)
+"""
+
+
 def group_count_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-null ids per brewery type in each raw snapshot."""
     landed = landed_records(spark, data_dir)
@@ -101,6 +111,18 @@ def required_field_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.required_field_rates(landed_records(spark, data_dir))
 
 
+REQUIRED_FIELD_RATES_SQL = """
+SELECT source, run_date, CAST(COUNT(*) AS BIGINT) AS records,
+       CAST(COUNT(*) FILTER (WHERE id IS NULL OR id = '') AS BIGINT) AS missing_id,
+       CAST(COUNT(*) FILTER (WHERE name IS NULL OR name = '') AS BIGINT) AS missing_name,
+       CAST(COUNT(*) FILTER (WHERE brewery_type IS NULL OR brewery_type = '') AS BIGINT) AS missing_type,
+       CAST(COUNT(*) FILTER (WHERE name <> '' AND regexp_replace(name, '^\\s+|\\s+$', '', 'g') = '')
+            AS BIGINT) AS blank_name
+FROM (SELECT DISTINCT ON (source, run_date, page, pos) * FROM landed_records)
+GROUP BY source, run_date
+"""
+
+
 def validate_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed slots missing a required field, naming the fields."""
     return Q.validate_required(landed_records(spark, data_dir))
@@ -157,6 +179,20 @@ def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.duplicate_id_report(landed_records(spark, data_dir))
 
 
+_RECORD_COLUMNS = ("id, name, brewery_type, address_1, address_2, address_3, city, state_province, "
+                   "postal_code, country, longitude, latitude, phone, website_url, state")
+
+DUPLICATE_ID_REPORT_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (source, run_date, page, pos) * FROM landed_records WHERE id IS NOT NULL),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY source, run_date, id ORDER BY page, pos) AS rn FROM s),
+g AS (SELECT source, run_date, id, CAST(COUNT(*) AS BIGINT) AS copies,
+             CAST(COUNT(DISTINCT ({_RECORD_COLUMNS})) AS BIGINT) AS variants
+      FROM s GROUP BY source, run_date, id HAVING COUNT(*) >= 2)
+SELECT g.source, g.run_date, g.id, g.copies, g.variants, r.page AS first_page, r.pos AS first_pos
+FROM g JOIN r ON r.source = g.source AND r.run_date = g.run_date AND r.id = g.id AND r.rn = 1
+"""
+
+
 def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slots that deduplication drops, written to a quarantine table and read back."""
     dropped = Q.resent_records(landed_records(spark, data_dir))
@@ -166,6 +202,17 @@ def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
                                            "kept_page", "kept_pos", "differs")
 
 
+RESENT_RECORDS_SQL = """
+WITH s AS (SELECT DISTINCT ON (source, run_date, page, pos) * FROM landed_records),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY source, run_date, id ORDER BY page, pos) AS rn FROM s),
+k AS (SELECT * FROM r WHERE rn = 1)
+SELECT d.source, d.run_date, d.page, d.pos, d.id, k.page AS kept_page, k.pos AS kept_pos,
+       (""" + " OR ".join(f"d.{c} IS DISTINCT FROM k.{c}" for c in _RECORD_COLUMNS.split(", ")) + """) AS differs
+FROM r d JOIN k ON d.source = k.source AND d.run_date = k.run_date AND d.id IS NOT DISTINCT FROM k.id
+WHERE d.rn > 1
+"""
+
+
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per snapshot in the landed, curated and summarized layers."""
     return Q.stage_row_counts(landed_records(spark, data_dir))
@@ -207,6 +254,13 @@ def approx_top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_values(landed_records(spark, data_dir), LOCATION, 0.01)
 
 
+APPROX_TOP_LOCATIONS_SQL = """
+SELECT state_province, CAST(COUNT(*) AS BIGINT) AS est_rows FROM landed_records
+WHERE state_province IS NOT NULL GROUP BY state_province
+HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM landed_records)
+"""
+
+
 def curate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate every landed snapshot into the silver layer and read it back."""
     from lakestrata.plans.daily import curate_all

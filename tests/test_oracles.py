@@ -14,7 +14,10 @@ CASES = [
     (landed, "group_count_raw"), (landed, "validate_required"), (landed, "validation_gate"),
     (landed, "preview_rows"), (landed, "stage_row_counts"), (landed, "silver_quality_counts"),
     (landed, "curate_silver"), (landed, "backfill_range"), (landed, "raw_json_roundtrip"),
-    (landed, "json_array_roundtrip"),
+    (landed, "json_array_roundtrip"), (landed, "required_field_rates"),
+    (landed, "duplicate_id_report"), (landed, "resent_records"), (landed, "location_variants"),
+    (landed, "approx_top_locations"), (curated, "changed_field_counts"),
+    (curated, "churn_by_location"), (curated, "type_location_trend"),
     (curated, "summarize_gold"), (curated, "sort_summary"), (curated, "top_k_summary"),
     (curated, "largest_locations"), (curated, "type_share_by_location"),
     (curated, "summary_rollup"), (curated, "unknown_location_rows"),
