@@ -121,11 +121,11 @@ def late_pages(pages: DataFrame) -> DataFrame:
 
 
 def _object_fields(pages: DataFrame) -> DataFrame:
-    """(slot, field, kind, integer) for every key of every decoded object, repeats once."""
-    objs = decoded_objects(pages)
-    entries = objs.select(*SLOT, F.explode(J.object_entries(F.col("elem"))).alias("field", "value"))
-    return entries.select(*SLOT, "field", J.value_kind(F.col("value")).alias("kind"),
-                          J.is_integer_number(F.col("value")).alias("integer"))
+    """(slot, field, kind, integer) for every key of every decoded object."""
+    entries = J.object_entries(F.col("elem"))
+    exploded = decoded_objects(pages).select(*SLOT, F.explode(entries).alias("field", "value"))
+    return exploded.select(*SLOT, "field", J.value_kind(F.col("value")).alias("kind"),
+                           J.is_integer_number(F.col("value")).alias("integer"))
 
 
 def schema_report(pages: DataFrame) -> DataFrame:
@@ -149,14 +149,28 @@ def schema_report(pages: DataFrame) -> DataFrame:
     return kinds.select("field", data_type.alias("data_type"))
 
 
+# A field name no JSON key can collide with in these maps; each object contributes one
+# entry under it, so the same aggregate also counts objects per source.
+_OBJECT_MARK = "\u0000object"
+
+
 def field_type_profile(pages: DataFrame) -> DataFrame:
     """Per source, field and JSON kind, the number of decoded objects; ``absent`` counts a
-    source's objects lacking a field that another of its objects has."""
-    f = _object_fields(pages).dropDuplicates([*SLOT, "field"])
-    present = f.groupBy("source", "field", "kind").agg(F.count(F.lit(1)).alias("n"))
-    objs = decoded_objects(pages).select(*SLOT).dropDuplicates(SLOT)
-    totals = objs.groupBy("source").agg(F.count(F.lit(1)).alias("objects"))
-    having = f.groupBy("source", "field").agg(F.count(F.lit(1)).alias("with_field"))
+    source's objects lacking a field that another of its objects has.
+
+    Bodies are decoded once. Each object becomes one row holding a map from field to kind
+    plus a marker entry, repeated copies are dropped on the slot (one small row per object
+    crosses the shuffle), and a single partial aggregate counts fields, kinds and objects."""
+    kinds = F.map_concat(
+        F.transform_values(J.object_entries(F.col("elem")), lambda k, v: J.value_kind(v)),
+        F.create_map(F.lit(_OBJECT_MARK), F.lit("object")))
+    objs = decoded_objects(pages).select(*SLOT, kinds.alias("kinds")).dropDuplicates(SLOT)
+    counts = (objs.select("source", F.explode("kinds").alias("field", "kind"))
+              .groupBy("source", "field", "kind").agg(F.count(F.lit(1)).alias("n")))
+    totals = counts.where(F.col("field") == _OBJECT_MARK).select(
+        "source", F.col("n").alias("objects"))
+    present = counts.where(F.col("field") != _OBJECT_MARK)
+    having = present.groupBy("source", "field").agg(F.sum("n").alias("with_field"))
     absent = (having.join(totals, "source")
               .select("source", "field", F.lit("absent").alias("kind"),
                       (F.col("objects") - F.col("with_field")).alias("n"))
@@ -167,7 +181,7 @@ def field_type_profile(pages: DataFrame) -> DataFrame:
 def schema_drift(pages: DataFrame) -> DataFrame:
     """Fields whose set of JSON kinds on a run date differs from the source's previous run
     date present in the pages; new and vanished fields count with an empty set."""
-    f = _object_fields(pages).dropDuplicates([*SLOT, "field", "kind"])
+    f = _object_fields(pages)
     sets = f.groupBy(*SNAPSHOT, "field").agg(F.array_sort(F.collect_set("kind")).alias("kinds"))
     links = checked_small(snapshot_dates(pages).select(*SNAPSHOT, "next_date"))
     cur = sets.alias("c")
