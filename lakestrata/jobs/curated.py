@@ -313,11 +313,17 @@ JOIN l USING (source) WHERE rn = 1
 
 
 def scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versioned history of every curated brewery, written as a table and read back."""
-    history = H.scd2_history(curated_breweries(spark, data_dir))
-    path = scratch_path(spark, "history") + "/brewery_history"
-    history.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Versioned history of every curated brewery, written as a table and read back.
+
+    All run dates but the last are built in one pass; the last date then extends the stored
+    table, the way each later daily run does."""
+    from lakestrata.plans.history import HistoryTable
+    curated = curated_breweries(spark, data_dir)
+    last = _latest_date(curated)
+    table = HistoryTable(spark, scratch_path(spark, "history"))
+    table.build(curated.where(F.col("run_date") < F.lit(last)))
+    table.extend(curated.where(F.col("run_date") == F.lit(last)))
+    return table.read().select("source", "id", "valid_from", "valid_to", "current", *H.SCD_FIELDS)
 
 
 def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:

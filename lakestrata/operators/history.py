@@ -167,6 +167,7 @@ def merge_current(current: DataFrame | None, snapshots: DataFrame) -> DataFrame:
 
 
 SCD_FIELDS = ["name", "brewery_type", "city", "state_province", "state", "phone", "website_url"]
+HISTORY_COLUMNS = ["source", "id", "valid_from", "valid_to", "current", *VALUE_FIELDS]
 
 
 def scd2_history(curated: DataFrame) -> DataFrame:
@@ -186,9 +187,40 @@ def scd2_history(curated: DataFrame) -> DataFrame:
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     g = runs.groupBy("source", "id", "_run").agg(
         F.min("run_date").alias("valid_from"), F.max("date_index").alias("_end"),
-        F.min_by(F.struct(*SCD_FIELDS), F.col("date_index")).alias("r"))
+        F.min_by(F.struct(*VALUE_FIELDS), F.col("date_index")).alias("r"))
     g = g.withColumn("_next_i", F.col("_end") + 1)
     g = g.join(checked_small(by_index), ["source", "_next_i"], "left")
     return g.select("source", "id", "valid_from", "valid_to",
                     F.col("valid_to").isNull().alias("current"),
-                    *[F.col(f"r.{f}").alias(f) for f in SCD_FIELDS])
+                    *[F.col(f"r.{f}").alias(f) for f in VALUE_FIELDS])
+
+
+def extend_history(history: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The history after one more run date per source.
+
+    ``snapshot`` holds the curated rows of each source's next run date, later than every date
+    already in ``history``. Open versions whose brewery is absent or changed on that date are
+    closed there; changed and new breweries open a version; everything else is kept as is,
+    so closed versions are carried over unchanged."""
+    snap = keyed(snapshot).select("source", "id", "run_date", *VALUE_FIELDS)
+    day = snapshot.select("source", "run_date").distinct()
+    open_v = history.where(F.col("current")).alias("h")
+    s = snap.alias("s")
+    joined = open_v.join(s, ["source", "id"], "full_outer").join(
+        F.broadcast(day.withColumnRenamed("run_date", "_day")), "source", "left")
+    same = F.col("h.valid_from").isNotNull() & F.col("s.run_date").isNotNull() & \
+        ~any_differs("h", "s", VALUE_FIELDS)
+    had = F.col("h.valid_from").isNotNull()
+    has = F.col("s.run_date").isNotNull()
+    kept_open = joined.where(had & (same | F.col("_day").isNull())).select(
+        "source", "id", "h.valid_from", F.lit(None).cast("date").alias("valid_to"),
+        F.lit(True).alias("current"), *[F.col(f"h.{f}").alias(f) for f in VALUE_FIELDS])
+    closed = joined.where(had & ~same & F.col("_day").isNotNull()).select(
+        "source", "id", "h.valid_from", F.col("_day").alias("valid_to"),
+        F.lit(False).alias("current"), *[F.col(f"h.{f}").alias(f) for f in VALUE_FIELDS])
+    opened = joined.where(has & ~same).select(
+        "source", "id", F.col("s.run_date").alias("valid_from"),
+        F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("current"),
+        *[F.col(f"s.{f}").alias(f) for f in VALUE_FIELDS])
+    done = history.where(~F.col("current")).select(*HISTORY_COLUMNS)
+    return done.unionByName(kept_open).unionByName(closed).unionByName(opened)

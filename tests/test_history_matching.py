@@ -230,3 +230,15 @@ def test_type_model_beats_the_majority_class_on_held_out_rows(spark, data_root):
     acc = pred.where("predicted_type = type_key").count() / pred.count()
     majority = test.groupBy("type_key").count().agg({"count": "max"}).first()[0] / test.count()
     assert acc > majority
+
+
+def test_extending_history_equals_building_it_at_once(spark, history_rows, tmp_path):
+    from lakestrata.plans.history import HistoryTable
+    df = make(spark, history_rows)
+    once = HistoryTable(spark, str(tmp_path / "once"))
+    once.build(df)
+    daily = HistoryTable(spark, str(tmp_path / "daily"))
+    daily.build(df.where("run_date <= DATE '2026-12-02'"))
+    for d in ("2026-12-03", "2026-12-05", "2026-12-06"):
+        daily.extend(df.where(f"run_date = DATE '{d}'"))
+    assert sorted(rows_of(once.read()), key=repr) == sorted(rows_of(daily.read()), key=repr)
