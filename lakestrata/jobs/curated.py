@@ -13,7 +13,7 @@ from lakestrata.operators import matching as M
 from lakestrata.operators import summarize as S
 from lakestrata.operators.impute import impute_missing_type as _impute
 from lakestrata.operators.quality import silver_key_check as _silver_key_check
-from lakestrata.operators.sketches import approx_distinct
+from lakestrata.operators.sketches import distinct_count
 from lakestrata.schema import CURATED_SCHEMA, LOCATION, SNAPSHOT
 from lakestrata.session import scratch_path
 from lakestrata.sources.lake import GOLD, Lake, parse_run_date
@@ -153,8 +153,15 @@ GROUP BY source, run_date, id HAVING COUNT(*) >= 2
 
 
 def approx_distinct_ids_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct breweries per source and location over all run dates (5% bound)."""
-    return approx_distinct(curated_breweries(spark, data_dir), ["source", LOCATION], rsd=0.015)
+    """Distinct breweries per source and location over all run dates (within 5%, here
+    exact: many locations hold only a few breweries)."""
+    return distinct_count(curated_breweries(spark, data_dir), ["source", LOCATION])
+
+
+APPROX_DISTINCT_IDS_BY_LOCATION_SQL = """
+SELECT source, state_province, CAST(COUNT(DISTINCT id) AS BIGINT) AS est_ids
+FROM curated_breweries GROUP BY source, state_province
+"""
 
 
 def brewery_presence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -246,7 +246,7 @@ FROM kept GROUP BY source, run_date
 
 def approx_distinct_breweries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct brewery ids per source over all landed snapshots (2% bound)."""
-    return approx_distinct(landed_records(spark, data_dir), ["source"], rsd=0.005)
+    return approx_distinct(landed_records(spark, data_dir), ["source"], rsd=0.007)
 
 
 def approx_top_locations(spark: SparkSession, data_dir: str) -> DataFrame:

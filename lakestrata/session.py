@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "lakestrata") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, adaptive execution, no UI."""
+                  app_name: str = "lakestrata", driver_memory: str = "8g") -> SparkSession:
+    """A session with the settings the jobs assume: UTC, adaptive execution, no UI.
+
+    ``driver_memory`` only takes effect when this call starts the JVM; in local mode the
+    driver's heap is also the executors' heap."""
     return (
         SparkSession.builder.master(master).appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -18,6 +18,7 @@ CASES = [
     (landed, "duplicate_id_report"), (landed, "resent_records"), (landed, "location_variants"),
     (landed, "approx_top_locations"), (curated, "changed_field_counts"),
     (curated, "churn_by_location"), (curated, "type_location_trend"),
+    (curated, "approx_distinct_ids_by_location"),
     (curated, "summarize_gold"), (curated, "sort_summary"), (curated, "top_k_summary"),
     (curated, "largest_locations"), (curated, "type_share_by_location"),
     (curated, "summary_rollup"), (curated, "unknown_location_rows"),
@@ -46,3 +47,14 @@ def test_sorted_outputs_keep_their_order(spark, small):
     got = rows_of(curated.sort_summary(spark, small))
     expected = duck(small).execute(curated.SORT_SUMMARY_SQL).fetchall()
     assert got == [tuple(r) for r in expected]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_distinct_brewery_estimates_within_two_percent(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    got = {r.source: r.est_ids for r in landed.approx_distinct_breweries(spark, data_dir).collect()}
+    exact = dict(duck(data_dir).execute(
+        "SELECT source, COUNT(DISTINCT id) FROM landed_records GROUP BY source").fetchall())
+    assert got.keys() == exact.keys()
+    for s, n in exact.items():
+        assert abs(got[s] - n) <= 0.02 * n
