@@ -118,3 +118,30 @@ def test_daily_gold_matches_curating_the_bronze_rows(spark, small, tmp_path):
     assert silver.groupBy("source", "run_date", "id").count().where("count > 1").count() == 0
     total = lake.read_gold().agg(F.sum("qtd_breweries")).first()[0]
     assert total == silver.where(F.col("id").isNotNull()).count()
+
+
+def test_json_array_documents_round_trip_and_truncation_fails(spark, tmp_path):
+    import glob
+
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from lakestrata.sources.raw_json import read_json_arrays, write_json_arrays
+    rows = [("2026-12-01", "s", 1, i, f"n{i}", None if i % 2 else "Kärnten") for i in range(5)]
+    df = spark.createDataFrame(rows, "run_date string, source string, page int, pos int, "
+                                     "name string, state string")
+    root = str(tmp_path / "arrays")
+    write_json_arrays(df, root, ["run_date", "source"], ["page", "pos"])
+    docs = [p for p in glob.glob(f"{root}/**/*.txt", recursive=True)]
+    assert len(docs) == 1
+    text = open(docs[0], encoding="utf-8").read()
+    assert text.startswith("[") and text.rstrip().endswith("]") and "Kärnten" in text
+    back = read_json_arrays(spark, root)
+    assert sorted((r.pos, r.state) for r in back.collect()) == [(i, r[5]) for i, r in enumerate(rows)]
+    # Deliberately corrupted copy of the document, cut in the middle, made up for this test.
+    broken = tmp_path / "broken" / "doc.txt"
+    broken.parent.mkdir()
+    broken.write_text(text[: len(text) // 2], encoding="utf-8")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_json_arrays(spark, str(broken.parent)).collect()
