@@ -145,3 +145,34 @@ def test_json_array_documents_round_trip_and_truncation_fails(spark, tmp_path):
     broken.write_text(text[: len(text) // 2], encoding="utf-8")
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_json_arrays(spark, str(broken.parent)).collect()
+
+
+def test_half_written_date_is_redone_whole(spark, small, tmp_path):
+    pages = feed_pages(spark, small)
+    clean = Lake(spark, str(tmp_path / "clean"))
+    run_daily(spark, pages, clean)
+    expected = sorted(rows_of(clean.read_gold()), key=repr)
+
+    lake = Lake(spark, str(tmp_path / "lake"))
+
+    def stop(step):
+        if step == "silver":
+            raise StopRun(step)
+
+    try:
+        run_daily(spark, pages, lake, stop_hook=stop)
+    except StopRun:
+        pass
+    # Writes that stopped half way: a location folder with a stray file and no marker, in a
+    # date that the run writes (12-07) and in one it does not (12-03, rejected).
+    halves = [tmp_path / f"lake/silver/breweries/run_date=2026-12-0{d}/state_province=Stale"
+              for d in (7, 3)]
+    for half in halves:
+        half.mkdir(parents=True)
+        (half / "part-00000-stray.parquet").write_bytes(b"not parquet")
+    run_daily(spark, pages, lake)
+    assert not halves[0].exists()
+    finished = lake.finished(("silver", "breweries"))
+    assert dt.date(2026, 12, 7) in finished and dt.date(2026, 12, 3) not in finished
+    assert sorted(rows_of(lake.read_gold()), key=repr) == expected
+    assert lake.read_silver().where("state_province = 'Stale'").count() == 0
