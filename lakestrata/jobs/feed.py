@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakestrata.operators import pages as P
 from lakestrata.plans.ingest import bronze_columns, stage_ingest
-from lakestrata.schema import SNAPSHOT
 from lakestrata.session import scratch_path
 from lakestrata.sources.lake import Lake
 from lakestrata.tables import feed_pages

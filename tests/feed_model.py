@@ -1,4 +1,4 @@
-"""A plain-Python model of the feed rules, used by the tests as a brute-force reference.
+"""A plain-Python model of the feed rules, used by the tests as a brute-force check.
 
 It reads every page into memory and applies the rules one snapshot at a time with the
 standard ``json`` module, which is only sensible for the small test tables."""

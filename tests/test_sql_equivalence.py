@@ -1,4 +1,4 @@
-"""Each job with reference SQL matches DuckDB running that SQL over the same tables."""
+"""Each job that states its result as SQL matches DuckDB running that SQL on the same tables."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, data_root, module, name, folder):
+def test_matches_its_sql(spark, data_root, module, name, folder):
     data_dir = f"{data_root}/{folder}"
     got = rows_of(getattr(module, name)(spark, data_dir))
     sql = getattr(module, name.upper() + "_SQL")
