@@ -75,18 +75,19 @@ def snapshot_bounds(meta: DataFrame) -> DataFrame:
 
 
 def page_elements(pages: DataFrame, ends: DataFrame, *, extra: list[str] | None = None,
-                  dedup_pages: bool = False) -> DataFrame:
+                  dedup_pages: bool = False, ends_materialized: bool = False) -> DataFrame:
     """Elements of the status-200 array pages before each snapshot's end.
 
     ``ends`` holds (source, run_date, end_page) for the snapshots to read and is joined as
-    a checked broadcast. Returns source, run_date, page, pos (0-based) and ``elem`` (VARIANT)
+    a checked broadcast (``ends_materialized`` when it already reads a checkpoint). Returns
+    source, run_date, page, pos (0-based) and ``elem`` (VARIANT)
     plus any ``extra`` page columns. With ``dedup_pages`` identical page copies are dropped
     before decoding (a shuffle of the chosen bodies); otherwise copies give repeated elements
     and callers drop them on the slot key after projecting only what they need.
     """
     python_json_semantics(pages.sparkSession)
     extra = extra or []
-    small = checked_small(ends.select(*SNAPSHOT, "end_page"))
+    small = checked_small(ends.select(*SNAPSHOT, "end_page"), materialized=ends_materialized)
     body = F.col("body")
     chosen = (pages.join(small, SNAPSHOT)
               .where((F.col("page") < F.col("end_page")) & (F.col("status") == 200)
