@@ -8,10 +8,12 @@ and read back by one task per document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakestrata.operators.joins import checked_small
+
 # Timestamps without zone are written with all six fractional digits so they read back
 # to the microsecond.
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -35,19 +37,23 @@ def read_json_lines(spark: SparkSession, root: str, schema: T.StructType) -> Dat
 def write_json_arrays(df: DataFrame, root: str, keys: list[str], order: list[str]) -> None:
     """One indented JSON array document per ``keys`` group (the first key must be the run
     date), elements in ``order``, every field kept with nulls and Unicode unescaped. A write
-    replaces the documents of the run dates it holds; a group without rows writes nothing."""
+    replaces the documents of the run dates it holds; a group without rows writes nothing.
+
+    The first and last element of each group come from an aggregate (one small row per
+    group, joined back as a checked broadcast), so no window has to hold a group: rows are
+    sorted (spilling as needed) and streamed into their document."""
     elem = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
-    w = Window.partitionBy(*keys).orderBy(*order)
-    last = Window.partitionBy(*keys)
-    rn = F.row_number().over(w)
-    n = F.count(F.lit(1)).over(last)
-    line = F.concat(F.when(rn == 1, F.lit("[\n    ")).otherwise(F.lit("    ")), elem,
-                    F.when(rn == n, F.lit("\n]")).otherwise(F.lit(",")))
-    parts = [F.col(k).cast("string").alias(f"_k{i}") for i, k in enumerate(keys)]
-    out = df.select(*parts, *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                    line.alias("value"))
+    pos = F.struct(*order)
+    bounds = df.groupBy(*keys).agg(F.min(pos).alias("_first"), F.max(pos).alias("_last"))
+    rows = df.select(*keys, *order, elem.alias("_elem"), pos.alias("_pos")) \
+        .join(checked_small(bounds), keys)
+    line = F.concat(F.when(F.col("_pos") == F.col("_first"), F.lit("[\n    ")).otherwise(F.lit("    ")),
+                    F.col("_elem"),
+                    F.when(F.col("_pos") == F.col("_last"), F.lit("\n]")).otherwise(F.lit(",")))
     key_cols = [f"_k{i}" for i in range(len(keys))]
-    (out.repartition(*key_cols).sortWithinPartitions(*key_cols, *[f"_o{i}" for i in range(len(order))])
+    out = rows.select(*[F.col(k).cast("string").alias(c) for k, c in zip(keys, key_cols)],
+                      "_pos", line.alias("value"))
+    (out.repartition(*key_cols).sortWithinPartitions(*key_cols, "_pos")
      .select(*key_cols, "value")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*key_cols).text(root))
