@@ -3,7 +3,8 @@ bronze whole, once its end page and every earlier page have arrived.
 
 State lives in tables under the stream's root, not in memory:
 
-* ``received/batch=N`` - the pages of micro-batch N (overwritten if the batch is replayed),
+* ``received/batch=N/run_date=…`` - the pages of micro-batch N (overwritten if the batch is
+  replayed); a batch reads back only the run dates it touched,
 * ``decided/batch=N``  - the snapshots decided in batch N with their outcome,
 * ``bronze/run_date=…/source=…`` - written snapshots, one folder each, replaced whole.
 
@@ -23,6 +24,8 @@ from lakestrata.schema import SNAPSHOT
 from lakestrata.sources.lake import path_exists
 
 PAGE_COLUMNS = ["source", "run_date", "page", "fetched_at", "status", "body"]
+RECEIVED_SCHEMA = ("source string, page int, fetched_at timestamp_ntz, status int, body string, "
+                   "batch int, run_date date")
 BRONZE_COLUMNS = ["source", "run_date", "page", "pos", "id", "name", "brewery_type", "city",
                   "state_province", "state"]
 BRONZE_SCHEMA = ("source string, page int, pos int, id string, name string, brewery_type string, "
@@ -51,16 +54,19 @@ class PageStreamIngest:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         pages = batch.select(*PAGE_COLUMNS)
-        pages.write.mode("overwrite").parquet(f"{self.root}/received/batch={batch_id}")
+        (pages.write.mode("overwrite").partitionBy("run_date")
+         .parquet(f"{self.root}/received/batch={batch_id}"))
         touched = pages.select(*SNAPSHOT).distinct()
         decided = self._read("decided")
         if decided is not None:
             earlier = decided.where(F.col("batch") != batch_id).select(*SNAPSHOT)
             touched = touched.join(earlier, SNAPSHOT, "left_anti")
         touched = checked_small(touched)
-        if touched.isEmpty():
+        dates = sorted(r[0] for r in touched.select("run_date").distinct().collect())
+        if not dates:
             return
-        received = self.spark.read.parquet(f"{self.root}/received").select(*PAGE_COLUMNS)
+        received = (self.spark.read.schema(RECEIVED_SCHEMA).parquet(f"{self.root}/received")
+                    .where(F.col("run_date").isin(dates)).select(*PAGE_COLUMNS))
         candidate_pages = received.join(touched, SNAPSHOT)
         staged = stage_ingest(candidate_pages)
         ready = staged.bounds.where(F.col("end_page").isNotNull()
