@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestrata.llm import decontaminate, mixing, simhash, token_files, toxicity
+from lakestrata.llm import (chat, code_search, decontaminate, language, mixing, repeats, simhash, token_files,
+                            toxicity)
 from lakestrata.session import scratch_path
 from lakestrata.tables import read_table
 
@@ -21,6 +22,13 @@ def share(key: str, parts: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document consists of passages of 400 bytes that occur elsewhere too."""
+    found = repeats.repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", (F.size("spans") / 2).cast("long").alias("n_spans"),
+                        "kept_sha256")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
@@ -33,6 +41,27 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.checksums(write_tokens(read_table(spark, data_dir, "documents")))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten rows with the nearest sign codes for every twentieth embedding."""
+    rows = read_table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("key"), code_search.sign_code(F.col("embedding")).alias("code"))
+    return code_search.nearest_codes(rows, rows.where(F.col("key") % 20 == 0)).withColumnRenamed("query", "vec_id")
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversations as training texts, without snapshots that longer ones contain."""
+    return chat.format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; the held-out fifth took no part in the profiles."""
+    docs = read_table(spark, data_dir, "documents")
+    profiles = language.learn_profiles(docs.where(share("doc_id", 5) != 0))
+    found = language.identify(docs.select("doc_id", "text"), profiles)
+    return found.select("row.doc_id", F.col("out.lang").alias("lang_pred"), "out.score").select(
+        "doc_id", (share("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
 def write_tokens(docs: DataFrame) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return token_files.write_token_files(docs, scratch_path(docs.sparkSession, "tokens"), tokenizer,
