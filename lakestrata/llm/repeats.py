@@ -37,7 +37,8 @@ PART_BYTES = 4_000_000   # longer texts are examined in overlapping parts of abo
 SAMPLED_TEXTS = 2_000    # texts from which splitters are taken; they only balance the buckets
 
 WHOLE, MIXED, KNOWN = 0, 1, 2   # what a mark says about its windows
-MARK = np.dtype([("start", "<i4"), ("count", "<i4"), ("kind", "<i4")])
+# ``route`` is the bucket that compares the windows of an anchor; -1 deals them by their own hashes.
+MARK = np.dtype([("start", "<i4"), ("count", "<i4"), ("kind", "<i4"), ("route", "<i4")])
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -175,9 +176,9 @@ def _by_document(ids: np.ndarray, tags: np.ndarray, marks: np.ndarray) -> Iterat
             "marks": pa.array([marks[a:b].tobytes() for a, b in zip(own, own[1:])], pa.binary())})
 
 
-def _marks(start: np.ndarray, count, kind) -> np.ndarray:
+def _marks(start: np.ndarray, count, kind, route=-1) -> np.ndarray:
     out = np.empty(len(start), MARK)
-    out["start"], out["count"], out["kind"] = start, count, kind
+    out["start"], out["count"], out["kind"], out["route"] = start, count, kind, route
     return out
 
 
@@ -249,8 +250,11 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
         keep = np.concatenate([np.flatnonzero(kinds >= 0), known])
         kinds = np.concatenate([kinds[kinds >= 0], np.full(len(known), KNOWN)])
         ids, tags, place, count = numbers[:, order[keep]]
+        # Equal windows have equal leading tokens, so the token's own bucket can compare them. A
+        # token on a boundary has several.
+        route = np.where(boundary, -1, np.searchsorted(splitters.value, lead))[keep]
         if len(keep):
-            yield from _by_document(ids, tags, _marks(place, count, kinds))
+            yield from _by_document(ids, tags, _marks(place, count, kinds, route))
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -260,7 +264,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
             marks = [m[m["kind"] != WHOLE] for m in marks]
             for data, rows, offsets, ends in _parts(texts, length):
                 hasher.load(data)
-                windows, owners, places = [], [], []
+                windows, owners, places, routes = [], [], [], []
                 for row, offset, begin, end in zip(rows, offsets, np.concatenate([[0], ends[:-1]]), ends):
                     own = marks[row]
                     own = own[(own["start"] >= offset) & (own["start"] - offset + begin <= end - length)]
@@ -268,8 +272,9 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
                     place = np.repeat(own["start"], own["count"]) + step
                     windows.append(place - offset + begin)
                     places.append(place)
+                    routes.append(np.repeat(own["route"], own["count"]))
                     owners.append(np.full(len(place), row))
-                at, place, row = (np.concatenate(x).astype(np.int64) for x in (windows, places, owners))
+                at, place, row, route = (np.concatenate(x).astype(np.int64) for x in (windows, places, owners, routes))
                 if len(at):
                     # Windows that are repeated within this part are settled here: each is sent
                     # once, so that no window of a common passage fills a bucket.
@@ -278,7 +283,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
                     again = many[inverse] > 1
                     send = np.zeros(len(key), bool)
                     send[first] = True
-                    bucket = (key >> np.uint64(33)).astype(np.int64) % buckets
+                    bucket = np.where(route < 0, (key >> np.uint64(33)).astype(np.int64) % buckets, route)
                     yield _by_bucket(bucket[send | again], [np.where(send, key, 0)[send | again]],
                                      [x[send | again] for x in (ids[row], tags[row], place, again)])
 
