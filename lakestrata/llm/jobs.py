@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestrata.llm import (chat, code_search, decontaminate, language, mixing, repeats, simhash, token_files,
+from lakestrata.llm import (chat, code_search, decontaminate, language, lines, mixing, repeats, simhash, token_files,
                             toxicity)
 from lakestrata.session import scratch_path
 from lakestrata.tables import read_table
@@ -93,6 +93,11 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
 
 
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that repeats an earlier one, equal or nearly so, with the line it repeats."""
+    return lines.repeated_lines(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the mix of all sources takes every document."""
     return mixing.mix_report(read_table(spark, data_dir, "documents"))
