@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Texts are handed to Python in batches of at most this many bytes, a single longer text aside.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 
 
 def annotate(df: DataFrame, text: str, make: Callable[[], Callable[[list], dict]],
@@ -21,8 +21,8 @@ def annotate(df: DataFrame, text: str, make: Callable[[], Callable[[list], dict]
     None for null) to one list or array per field. Input columns stay inside ``row``, so
     their names can't clash with the results.
     """
-    packed = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"),
-                       F.col(text).cast("binary").alias("text"))
+    packed = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))
+    place = df.columns.index(text)
     out_type = T.StructType.fromDDL(schema)
     result = T.StructType([packed.schema["row"], T.StructField("out", out_type)])
 
@@ -32,7 +32,9 @@ def annotate(df: DataFrame, text: str, make: Callable[[], Callable[[list], dict]
         fn = make()
         fields = list(to_arrow_schema(out_type))
         for batch in batches:
-            for part in pieces(batch):
+            rows = batch.column("row")
+            texts = rows.field(place).cast(pa.binary())
+            for part in pieces(pa.RecordBatch.from_arrays([rows, texts], names=["row", "text"])):
                 values = fn(part.column("text").to_pylist())
                 out = pa.StructArray.from_arrays(
                     [pa.array(values[f.name], type=f.type) for f in fields], fields=fields)

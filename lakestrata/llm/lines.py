@@ -17,19 +17,25 @@ CENTRES = 3
 SHINGLE = r"(?<!\S)(?=(\S[\s\S]{0,7}))"
 
 
+def _runs(line: Column) -> Column:
+    return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
+
+
 def line_shingles(line: Column) -> Column:
     """Hashes of the distinct runs of up to 8 characters that begin with a word."""
-    runs = F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
-    return F.array_distinct(F.transform(runs, lambda s: F.xxhash64(s)))
+    return F.array_distinct(F.transform(_runs(line), lambda s: F.xxhash64(s)))
 
 
-def _bands(shingles: Column) -> Column:
-    """One bucket for each band; a minimum is taken over the hashes after an exclusive or."""
-    def minimum(n: int) -> Column:
-        mask = (n + 1) * 0x9E3779B97F4A7C15 % (1 << 63)
-        return F.array_min(F.transform(shingles, lambda h: h.bitwiseXOR(F.lit(mask))))
+def _buckets(lines: DataFrame) -> DataFrame:
+    """(hash, bucket): one bucket in each band for every distinct line.
 
-    return F.array(*[F.xxhash64(F.lit(b), *[minimum(b * MINIMA + i) for i in range(MINIMA)]) for b in range(BANDS)])
+    Shingles are exploded and reduced by an aggregate, which Spark compiles and combines
+    map-side. Each minimum is taken over the shingles' hashes after an exclusive or."""
+    values = lines.select("hash", F.explode(_runs(F.col("line"))).alias("run")).select("hash", F.hash("run").alias("v"))
+    minima = [F.min(F.col("v").bitwiseXOR(F.lit((n + 1) * 0x9E3779B1 % (1 << 31)))).alias(f"m{n}")
+              for n in range(BANDS * MINIMA)]
+    bands = [F.xxhash64(F.lit(b), *[f"m{b * MINIMA + i}" for i in range(MINIMA)]) for b in range(BANDS)]
+    return values.groupBy("hash").agg(*minima).select("hash", F.explode(F.array(*bands)).alias("bucket"))
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -51,16 +57,13 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Equal lines are merged before anything is compared. In each band's bucket the others are
     compared with CENTRES lines, not with each other, and links of any length are followed."""
     lines = _lines(docs, key, text)
-    signed = lines.withColumn("shingles", line_shingles(F.col("line"))).select("at", "hash", _bands(F.col("shingles")).alias("bands"))
-    distinct = stage_parquet(signed.groupBy("hash").agg(F.min("at").alias("at"), F.min("bands").alias("bands")), "lines")
-    dealt = distinct.select("hash", "at", F.posexplode("bands").alias("band", "bucket"))
-    bucket = Window.partitionBy("band", "bucket")
-    centres = F.array(*[
-        F.min(F.struct(F.xxhash64("hash", F.lit(c)), "hash", "at")).over(bucket) for c in range(CENTRES)])
-    near = (dealt.withColumns({"n": F.count(F.lit(1)).over(bucket), "centres": centres}).where("n > 1")
-            .withColumn("centre", F.explode("centres")).where("hash <> centre.hash")
-            .select("hash", "at", F.col("centre.hash").alias("other"), F.col("centre.at").alias("other_at")))
-    pairs = stage_parquet(near.distinct(), "line-pairs")
+    bucket = Window.partitionBy("bucket")
+    centres = F.array(*[F.min(F.struct(F.xxhash64("hash", F.lit(c)), "hash")).over(bucket)["hash"]
+                        for c in range(CENTRES)])
+    near = (_buckets(lines).withColumns({"n": F.count(F.lit(1)).over(bucket), "centres": centres}).where("n > 1")
+            .select("hash", F.explode("centres").alias("other")).where("hash <> other"))
+    pairs = stage_parquet(near.select(F.greatest("hash", "other").alias("hash"), F.least("hash", "other").alias("other"))
+                          .distinct(), "line-pairs")
     wanted = pairs.select("hash").union(pairs.select("other")).distinct()
     sets = stage_parquet(lines.select("hash", "line").join(wanted, "hash", "left_semi").dropDuplicates(["hash"])
                          .select("hash", line_shingles(F.col("line")).alias("shingles")), "line-shingles")
@@ -68,10 +71,12 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             .join(sets.select(F.col("hash").alias("other"), F.col("shingles").alias("others")), "other"))
     shared = F.size(F.array_intersect("shingles", "others"))
     alike = both.where(shared >= SIMILARITY * (F.size("shingles") + F.size("others") - shared))
-    groups = connected_components(alike.select(F.col("at").alias("a"), F.col("other_at").alias("b")))
-    first = distinct.select("hash", "at").join(groups, F.col("at") == F.col("node"), "left").select(
-        "hash", F.coalesce("component", "at").alias("first"))
-    return lines.select("at", "hash").join(first, "hash").where("at <> first").select(
+    groups = connected_components(alike.select(F.col("hash").alias("a"), F.col("other").alias("b")))
+    places = stage_parquet(
+        lines.select("at", "hash").join(groups, F.col("hash") == F.col("node"), "left")
+        .select("at", F.coalesce("component", "hash").alias("group")), "line-places")
+    first = places.groupBy("group").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return places.join(first, "group").where("at <> first").select(
         F.col("at.key").alias(key), "at.n", F.col("first.key").alias("first_key"), F.col("first.n").alias("first_n"))
 
 
