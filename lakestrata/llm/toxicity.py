@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import repeat
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,41 +15,44 @@ from lakestrata.llm.decontaminate import words
 WINDOW = 64            # words in a window
 STRIDE = 48            # words from one window to the next
 HIDDEN = 8             # state size in each direction
-BUCKETS = 1 << 16      # hashed words, and hashed character n-grams
-CACHED_WORDS = 200_000
-WINDOWS_PER_STEP = 2_048
+BUCKETS = 1 << 18      # hashed words, and hashed runs of characters
+CACHED_WORDS = 100_000
+WINDOWS_PER_STEP = 1_024
 
 
-def _hash(piece: bytes) -> int:
-    import xxhash
-
-    return xxhash.xxh32_intdigest(piece) % BUCKETS
-
-
-def _ngrams(word: bytes) -> list[int]:
-    """Hashed runs of 4 to 6 bytes, word ends included."""
-    w = b"<" + word[:64] + b">"
-    return [_hash(w[i:i + n]) for n in (4, 5, 6) for i in range(max(1, len(w) - n + 1))]
+def _features(known: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Buckets of words and of their runs of 5 bytes, word ends included; where each word's begin."""
+    word = np.fromiter(map(crc32, known), np.int64, len(known)) % BUCKETS
+    lengths = np.fromiter(map(len, known), np.int64, len(known))
+    flat = np.frombuffer(b"".join([b"<%b>\0\0" % w for w in known]), np.uint8).astype(np.uint64)
+    runs = sum(flat[i:len(flat) - 4 + i] << np.uint64(8 * i) for i in range(5)) * np.uint64(0x9E3779B97F4A7C15)
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) + np.repeat(4 * np.arange(len(known)), lengths)
+    return word, (runs[place] >> np.uint64(40)).astype(np.int64) % BUCKETS, first
 
 
 class Inputs:
     """Word and character inputs: how much more often toxic documents hold a word, and its
-    character n-grams, as learned from labelled documents."""
+    runs of characters, as learned from labelled documents."""
 
     def __init__(self, texts: list[bytes], toxic: np.ndarray):
         seen = np.zeros((2, 2, BUCKETS))
         for text, label in zip(texts, toxic):
-            own = set(words(text))
-            seen[0, label, list({_hash(w) for w in own})] += 1
-            seen[1, label, list({g for w in own for g in _ngrams(w)})] += 1
+            if own := list(set(words(text))):
+                word, runs, _ = _features(own)
+                seen[0, label, np.unique(word)] += 1
+                seen[1, label, np.unique(runs)] += 1
         size = np.array([(toxic == 0).sum(), (toxic == 1).sum()])[None, :, None]
         rate = np.log((seen + 1) / (size + 2))
         count = seen.sum(axis=1)
         self.odds = np.clip((rate[:, 1] - rate[:, 0]) * count / (count + 5), -4, 4).astype(np.float32)
 
-    def __call__(self, word: bytes) -> tuple[float, float, float]:
-        grams = self.odds[1, _ngrams(word)]
-        return self.odds[0, _hash(word)], grams.max(), grams.mean()
+    def __call__(self, known: list[bytes]) -> np.ndarray:
+        """(word, INPUTS): the word's own value, and its runs' highest and mean."""
+        word, runs, first = _features(known)
+        values = self.odds[1, runs]
+        return np.stack([self.odds[0, word], np.maximum.reduceat(values, first),
+                         np.add.reduceat(values, first) / np.diff(np.append(first, len(runs)))], axis=1)
 
 
 INPUTS = 3
@@ -141,7 +145,7 @@ class Network:
         return g
 
     def fit(self, x: np.ndarray, mask: np.ndarray, label: np.ndarray, epochs: int, seed: int = 0,
-            batch: int = 128, rate: float = 0.01) -> None:
+            batch: int = 256, rate: float = 0.01) -> None:
         """Adam over shuffled batches."""
         rng, step = np.random.default_rng(seed), 0
         m, v = ({n: np.zeros_like(p) for n, p in self.p.items()} for _ in range(2))
@@ -175,7 +179,7 @@ class Model:
         if missing:
             new = list(dict.fromkeys(flat[i] for i in missing))
             self.known.update(zip(new, range(len(self.known) + 1, len(self.known) + len(new) + 1)))
-            more = self.network.project(np.array([self.inputs(w) for w in new], np.float32))
+            more = self.network.project(self.inputs(new))
             self.gates = {way: np.concatenate([g, more[way]]) for way, g in self.gates.items()}
             at[missing] = [self.known[flat[i]] for i in missing]
         return at
@@ -199,17 +203,15 @@ class Model:
         return np.maximum.reduceat(out, np.cumsum([0, *map(len, begins)])[:-1])
 
 
-def train(texts: list[bytes], toxic: np.ndarray, epochs: int = 6, seed: int = 0) -> Model:
+def train(texts: list[bytes], toxic: np.ndarray, epochs: int = 8, seed: int = 0) -> Model:
     """Train on windows of labelled texts.
 
     A label says only that some passage of a text is toxic. A toxic text gives its two windows
     with the strongest inputs; a clean text gives its strongest one and two others."""
     inputs, rng = Inputs(texts, toxic), np.random.default_rng(seed)
-    known: dict[bytes, tuple] = {}
     windows, labels = [], []
     for text, label in zip(texts, toxic):
-        own = np.array([known.get(w) or known.setdefault(w, inputs(w)) for w in words(text)],
-                       np.float32).reshape(-1, INPUTS)
+        own = inputs(found) if (found := words(text)) else np.zeros((0, INPUTS), np.float32)
         starts = _windows(len(own))
         strong = np.argsort([-np.maximum(own[s:s + WINDOW, :2], 0).sum() for s in starts])
         chosen = [*strong[:2]] if label else [strong[0], *rng.choice(len(starts), min(2, len(starts)), False)]
