@@ -41,9 +41,9 @@ def _buckets(lines: DataFrame) -> DataFrame:
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     """(at, line, hash) of all lines that aren't blank; ``at`` is (key, number from 0)."""
     split = docs.select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), "\n")).alias("n", "line"))
-    trimmed = F.regexp_replace("line", r"^\s+|\s+$", "")
-    return split.where(F.col("line").rlike(r"\S")).select(
-        F.struct("key", "n").alias("at"), trimmed.alias("line"), F.xxhash64(trimmed).alias("hash"))
+    trimmed = F.btrim(F.col("line"), F.lit(" \t\r\f\x0b"))
+    return split.select(F.struct("key", "n").alias("at"), trimmed.alias("line")).where("line <> ''").select(
+        "at", "line", F.xxhash64("line").alias("hash"))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
