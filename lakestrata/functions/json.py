@@ -1,9 +1,7 @@
 """JSON classification of response bodies and extraction from decoded records.
 
-Bodies are classified with cheap string tests plus Spark's streaming JSON readers:
-``json_array_length`` checks and counts arrays without building them, and ``try_parse_json``
-decodes everything else (short bodies). Full decoding into VARIANT values happens only for
-the bodies whose elements are needed.
+One strict parse (:func:`parse_body`) decides whether a body is valid and yields its elements, so
+a page that counts as an array is always read whole.
 """
 
 from __future__ import annotations
@@ -13,7 +11,6 @@ from pyspark.sql import functions as F
 
 # JSON insignificant white space: space, tab, line feed, carriage return.
 JSON_WHITESPACE = " \t\n\r"
-NUMBER_RE = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 ZERO_RE = r"^-?0(\.0+)?([eE][+-]?[0-9]+)?$"
 EMPTY_OBJECT_RE = "^\\{[ \\t\\n\\r]*\\}$"
 
@@ -22,27 +19,27 @@ def _trimmed(body: Column) -> Column:
     return F.btrim(body, F.lit(JSON_WHITESPACE))
 
 
+def parse_body(body: Column) -> Column:
+    """The value of a text that is exactly one JSON value, as a VARIANT; SQL null otherwise.
+
+    Spark's parser stops after the first value, so the text is parsed as the first element of an
+    array that ends with the text's own hash. Text behind the value, or a text that closes the
+    array itself, leaves another second element."""
+    mark = F.xxhash64(body)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "bigint") == mark,
+                  F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def body_kind(body: Column) -> Column:
     """Top-level JSON kind of a text: array, object, string, number, boolean or null.
 
     Null when the text is not exactly one complete JSON value (white space around it is
-    allowed). Arrays are checked by Spark's streaming array reader, other values by the
-    VARIANT parser; both stop after the first value, so the closing character is checked
-    as well to reject trailing text.
-    """
-    t = _trimmed(body)
-    first = F.substring(t, 1, 1)
-    last = F.substring(t, -1, 1)
-    arr_ok = F.json_array_length(body).isNotNull() & (last == "]")
-    other_ok = F.try_parse_json(body).isNotNull()
-    return (
-        F.when(first == "[", F.when(arr_ok, F.lit("array")))
-        .when(first == "{", F.when(other_ok & (last == "}"), F.lit("object")))
-        .when(first == '"', F.when(other_ok & (last == '"') & (F.length(t) >= 2), F.lit("string")))
-        .when(t.isin("true", "false"), F.lit("boolean"))
-        .when(t == "null", F.lit("null"))
-        .when(t.rlike(NUMBER_RE), F.lit("number"))
-    )
+    allowed)."""
+    first = F.substring(_trimmed(body), 1, 1)
+    kind = (F.when(first == "[", "array").when(first == "{", "object").when(first == '"', "string")
+            .when(first.isin("t", "f"), "boolean").when(first == "n", "null").otherwise("number"))
+    return F.when(parse_body(body).isNotNull(), kind)
 
 
 def array_elements(body: Column) -> Column:
@@ -66,7 +63,7 @@ def is_falsy(body: Column, kind: Column) -> Column:
 
 def parse_array(body: Column) -> Column:
     """The elements of a JSON array text as ARRAY<VARIANT> (null for anything else)."""
-    return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
+    return F.try_variant_get(parse_body(body), "$", "array<variant>")
 
 
 def value_kind(v: Column) -> Column:
@@ -84,9 +81,11 @@ def value_kind(v: Column) -> Column:
 
 
 def is_integer_number(v: Column) -> Column:
-    """True for a VARIANT number written without fraction or exponent."""
-    s = F.schema_of_variant(v)
-    return s.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | s.rlike(r"^DECIMAL\(\d+,0\)$")
+    """True for a VARIANT number written without fraction or exponent.
+
+    Whole numbers are stored as integers, or as decimals where they exceed 64 bits; a shorter
+    decimal without places was written with a fraction, as in ``10.0``."""
+    return F.schema_of_variant(v).rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\((19|[23]\d),0\))$")
 
 
 def is_object(v: Column) -> Column:

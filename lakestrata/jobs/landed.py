@@ -198,8 +198,8 @@ def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     dropped = Q.resent_records(landed_records(spark, data_dir))
     path = scratch_path(spark, "quarantine") + "/resent_records"
     dropped.write.mode("overwrite").partitionBy("run_date").parquet(path)
-    return spark.read.parquet(path).select("source", "run_date", "page", "pos", "id",
-                                           "kept_page", "kept_pos", "differs")
+    return spark.read.schema(dropped.schema).parquet(path).select(
+        "source", "run_date", "page", "pos", "id", "kept_page", "kept_pos", "differs")
 
 
 RESENT_RECORDS_SQL = """

@@ -30,6 +30,7 @@ def page_meta(pages: DataFrame) -> DataFrame:
     ``kind`` is null for a body that is not valid JSON; ``elements`` is set for arrays.
     Identical repeated rows collapse into one.
     """
+    python_json_semantics(pages.sparkSession)
     typed = pages.select(*PAGE_KEY, "status", "fetched_at", "body",
                          J.body_kind(F.col("body")).alias("kind"))
     meta = typed.select(
@@ -90,8 +91,7 @@ def page_elements(pages: DataFrame, ends: DataFrame, *, extra: list[str] | None
     small = checked_small(ends.select(*SNAPSHOT, "end_page"), materialized=ends_materialized)
     body = F.col("body")
     chosen = (pages.join(small, SNAPSHOT)
-              .where((F.col("page") < F.col("end_page")) & (F.col("status") == 200)
-                     & (F.substring(F.btrim(body, F.lit(J.JSON_WHITESPACE)), -1, 1) == "]")))
+              .where((F.col("page") < F.col("end_page")) & (F.col("status") == 200)))
     if dedup_pages:
         chosen = chosen.dropDuplicates(PAGE_KEY)
     return chosen.select(*PAGE_KEY, *extra,
@@ -103,7 +103,5 @@ def decoded_objects(pages: DataFrame) -> DataFrame:
     or place, identical repeated pages once. Columns: source, run_date, page, pos, elem."""
     python_json_semantics(pages.sparkSession)
     body = F.col("body")
-    arrays = pages.where(F.substring(F.btrim(body, F.lit(J.JSON_WHITESPACE)), 1, 1) == "[") \
-                  .where(J.body_kind(body) == "array")
-    exploded = arrays.select(*PAGE_KEY, F.posexplode(J.parse_array(body)).alias("pos", "elem"))
+    exploded = pages.select(*PAGE_KEY, F.posexplode(J.parse_array(body)).alias("pos", "elem"))
     return exploded.where(J.is_object(F.col("elem")))
