@@ -13,6 +13,7 @@ All three kinds can be memory-mapped.
 from __future__ import annotations
 
 import json
+import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -27,39 +28,49 @@ from lakestrata.llm.batches import pieces
 
 # Distinct pieces of text whose ids one task remembers.
 CACHED_PIECES = 300_000
+ENCODED_AT_ONCE = 5_000
 
 
 class Encoder:
     """Encodes texts with a tokenizer file of the tokenizers library.
 
     A byte-level tokenizer never merges across a lone space or line break between two other
-    characters. There, texts are cut and each distinct piece is encoded once. Texts with other
-    white space, and texts for other kinds of tokenizer, are encoded whole."""
+    characters, nor between a letter or digit and a comma or full stop. There, texts are cut and
+    each distinct piece is encoded once. Texts in which a cut would fall elsewhere, and texts for
+    other kinds of tokenizer, are encoded whole."""
+
+    #: Stand for a comma and a full stop before white space.
+    MARKS = {"\1": ",", "\2": "."}
 
     def __init__(self, path: str):
+        # A task has one core; threads of its own would only hold more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        config = json.loads(self.tokenizer.to_str())
-        split = config["pre_tokenizer"] or {}
+        steps = self.tokenizer.pre_tokenizer
+        split = json.loads(steps.__getstate__()) if steps else {}
         self.cuts = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
-                     and not split.get("add_prefix_space") and config["normalizer"] is None)
-        self.whole = [t["content"] for t in config["added_tokens"]] + ["\0"]
+                     and not split.get("add_prefix_space") and self.tokenizer.normalizer is None)
+        self.whole = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] + ["\0", *self.MARKS]
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.starts, self.lengths = (np.zeros(0, np.int64) for _ in range(3))
+        self.wordlike = np.zeros(0, bool)
+        self._learn(list(self.MARKS))
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [e.ids for s in range(0, len(texts), ENCODED_AT_ONCE) for e in
+                self.tokenizer.encode_batch_fast(texts[s:s + ENCODED_AT_ONCE], add_special_tokens=False)]
 
     def _learn(self, new: list[str]) -> None:
         """Remember new pieces; those at which a text can't be cut get length -1."""
         safe = [bool(p := u[1:] if u[:1] in ("\n", "\0") else u) and p == p.strip() for u in new]
-        texts = [(u[1:] if u[0] == "\0" else u if u[0] == "\n" else " " + u)
+        texts = [self.MARKS.get(u) or (u[1:] if u[0] == "\0" else u if u[0] == "\n" else " " + u)
                  for u, ok in zip(new, safe) if ok]
         found = iter(self._encode(texts))
         ids = [next(found) if ok else [] for ok in safe]
@@ -69,13 +80,15 @@ class Encoder:
         self.ids = np.concatenate([self.ids, np.fromiter((x for i in ids for x in i), np.int64)])
         self.starts = np.concatenate([self.starts, ends - np.maximum(lengths, 0)])
         self.lengths = np.concatenate([self.lengths, lengths])
+        self.wordlike = np.concatenate([self.wordlike, [u[-1:].isalnum() for u in new]])
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         cut = [self.cuts and t != "" and not any(w in t for w in self.whole) for t in texts]
         parts: list[str] = []
         counts = []
         for text, ok in zip(texts, cut):
-            own = ("\0" + text).replace("\n", " \n").split(" ") if ok else []
+            own = ("\0" + text).replace("\n", " \n").replace(", ", " \1 ").replace(". ", " \2 ").split(" ") \
+                if ok else []
             counts.append(len(own))
             parts += own
         if len(self.known) > CACHED_PIECES:
@@ -85,7 +98,9 @@ class Encoder:
         if missing:
             self._learn(list(dict.fromkeys(parts[i] for i in missing)))
             at[missing] = [self.known[parts[i]] for i in missing]
-        lengths = self.lengths[at] if len(at) else np.zeros(0, np.int64)
+        lengths = self.lengths[at]
+        # A mark after another symbol belongs to the same token.
+        lengths[1:][(at[1:] < len(self.MARKS)) & ~self.wordlike[at[:-1]]] = -1
         bounds = np.concatenate([[0], np.cumsum(counts)])
         bad = np.concatenate([[0], np.cumsum(lengths < 0)])
         lengths = np.maximum(lengths, 0)

@@ -37,7 +37,8 @@ def test_pieces_do_not_change_ids():
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     encode, plain = token_files.Encoder(path), Tokenizer.from_file(path)
     texts = ["it's we'll", "a\nb", "a\n\nb", "a \nb", "a\n b", " a", "a ", "x  y", "1 2\n3", "", "\n", " ",
-             "end<|endoftext|>more", "a\0b \0c", "ab  cd", "tab\tx y", "é  è", "...\n'Tis 'tis"]
+             "end<|endoftext|>more", "a\0b \0c", "ab  cd", "tab\tx y", "é  è", "...\n'Tis 'tis",
+             "a, b. c.\nd,\ne", "(a), b!. c", "x., y ., z", ", a", ". ", "a,", "1, 2. \u0301, é, b", "a\1 b", "a,  b"]
     for _ in range(2):
         assert [i.tolist() for i in encode(texts)] == [
             plain.encode(t, add_special_tokens=False).ids for t in texts]
