@@ -17,6 +17,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -118,6 +119,12 @@ class Encoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """Kept by the worker process, so that its next task knows the pieces already."""
+    return Encoder(path)
+
+
 def _filesystem(path: str):
     from pyarrow import fs
 
@@ -144,7 +151,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encode = Encoder(tokenizer)
+        encode = _encoder(tokenizer)
         top = max(encode.tokenizer.get_vocab_size() - 1, end_id)
         kind = np.dtype("<u2" if top < 1 << 16 else "<u4")
         store, root = _filesystem(folder)
