@@ -42,6 +42,8 @@ class Encoder:
 
     #: Stand for a comma and a full stop before white space.
     MARKS = {"\1": ",", "\2": "."}
+    #: Begin pieces that follow no space: at a line break, at a text's start, and the marks.
+    LEADS = "\n\0\1\2"
 
     def __init__(self, path: str):
         # A task has one core; threads of its own would only hold more memory.
@@ -56,6 +58,9 @@ class Encoder:
         self.cuts = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                      and not split.get("add_prefix_space") and self.tokenizer.normalizer is None)
         self.whole = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] + ["\0", *self.MARKS]
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for t, i in vocabulary.items() if t.startswith("\u0120")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -70,15 +75,23 @@ class Encoder:
 
     def _learn(self, new: list[str]) -> None:
         """Remember new pieces; those at which a text can't be cut get length -1."""
-        safe = [bool(p := u[1:] if u[:1] in ("\n", "\0") else u) and p == p.strip() for u in new]
-        texts = [self.MARKS.get(u) or (u[1:] if u[0] == "\0" else u if u[0] == "\n" else " " + u)
-                 for u, ok in zip(new, safe) if ok]
-        found = iter(self._encode(texts))
-        ids = [next(found) if ok else [] for ok in safe]
-        lengths = np.array([len(i) if ok else -1 for i, ok in zip(ids, safe)], np.int64)
+        spaced, other, unsafe = [], [], []
+        for u in new:
+            p = u[1:] if u[:1] in ("\n", "\0") else u
+            (unsafe if not p or p != p.strip() else other if u[0] in self.LEADS else spaced).append(u)
+        # Pieces after a space are encoded together: only the first token of each holds its space.
+        together = [" " + " ".join(spaced[s:s + ENCODED_AT_ONCE]) for s in range(0, len(spaced), ENCODED_AT_ONCE)]
+        alone = [self.MARKS.get(u) or u.lstrip("\0") for u in other]
+        ids = [np.array(i, np.int64) for i in self._encode(together)]
+        lengths = [np.diff(np.flatnonzero(self.spaced[i]), append=len(i)) for i in ids]
+        single = self._encode(alone)
+        lengths += [np.array([len(i) for i in single], np.int64), np.full(len(unsafe), -1)]
+        ids.append(np.fromiter((x for i in single for x in i), np.int64))
+        lengths = np.concatenate(lengths)
         ends = len(self.ids) + np.cumsum(np.maximum(lengths, 0))
+        new = spaced + other + unsafe
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.ids = np.concatenate([self.ids, np.fromiter((x for i in ids for x in i), np.int64)])
+        self.ids = np.concatenate([self.ids, *ids])
         self.starts = np.concatenate([self.starts, ends - np.maximum(lengths, 0)])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.wordlike = np.concatenate([self.wordlike, [u[-1:].isalnum() for u in new]])
