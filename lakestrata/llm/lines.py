@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestrata.operators.components import connected_components
+from lakestrata.operators.joins import join_small
 from lakestrata.session import stage_parquet
 
 SIMILARITY = 0.8
@@ -60,12 +61,14 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     bucket = Window.partitionBy("bucket")
     centres = F.array(*[F.min(F.struct(F.xxhash64("hash", F.lit(c)), "hash")).over(bucket)["hash"]
                         for c in range(CENTRES)])
-    near = (_buckets(lines).withColumns({"n": F.count(F.lit(1)).over(bucket), "centres": centres}).where("n > 1")
+    # Counted first: only the two keys are shuffled, and lines without company need no centres.
+    shared_buckets = _buckets(lines).withColumn("n", F.count(F.lit(1)).over(bucket)).where("n > 1")
+    near = (shared_buckets.withColumn("centres", centres)
             .select("hash", F.explode("centres").alias("other")).where("hash <> other"))
     pairs = stage_parquet(near.select(F.greatest("hash", "other").alias("hash"), F.least("hash", "other").alias("other"))
                           .distinct(), "line-pairs")
     wanted = pairs.select("hash").union(pairs.select("other")).distinct()
-    sets = stage_parquet(lines.select("hash", "line").join(wanted, "hash", "left_semi").dropDuplicates(["hash"])
+    sets = stage_parquet(join_small(lines.select("hash", "line"), wanted, "hash", "left_semi").dropDuplicates(["hash"])
                          .select("hash", line_shingles(F.col("line")).alias("shingles")), "line-shingles")
     both = (pairs.join(sets, "hash")
             .join(sets.select(F.col("hash").alias("other"), F.col("shingles").alias("others")), "other"))
@@ -73,7 +76,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     alike = both.where(shared >= SIMILARITY * (F.size("shingles") + F.size("others") - shared))
     groups = connected_components(alike.select(F.col("hash").alias("a"), F.col("other").alias("b")))
     places = stage_parquet(
-        lines.select("at", "hash").join(groups, F.col("hash") == F.col("node"), "left")
+        join_small(lines.select("at", "hash"), groups.withColumnRenamed("node", "hash"), "hash", "left")
         .select("at", F.coalesce("component", "hash").alias("group")), "line-places")
     first = places.groupBy("group").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return places.join(first, "group").where("at <> first").select(
