@@ -14,7 +14,7 @@ from lakestrata.operators import summarize as S
 from lakestrata.operators.impute import impute_missing_type as _impute
 from lakestrata.operators.quality import silver_key_check as _silver_key_check
 from lakestrata.operators.sketches import distinct_count
-from lakestrata.schema import CURATED_SCHEMA, LOCATION, SNAPSHOT
+from lakestrata.schema import CURATED_SCHEMA, LOCATION, RECORD_FIELDS, SNAPSHOT
 from lakestrata.session import scratch_path
 from lakestrata.sources.lake import Lake, parse_run_date
 from lakestrata.tables import curated_breweries
@@ -308,6 +308,19 @@ def current_breweries_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("source", "id", *H.CURRENT_FIELDS, "last_seen", "active")
 
 
+def current_breweries_daily_merge(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
+    """Merge one run date (by default the latest) into the stored current table of all earlier
+    ones, and tell what that did to each brewery."""
+    from lakestrata.plans.current import CurrentTable
+    curated = curated_breweries(spark, data_dir)
+    day = F.lit(run_date or _latest_date(curated)).cast("date")
+    table = CurrentTable(spark, scratch_path(spark, "current-daily"))
+    before = table.merge(curated.where(F.col("run_date") < day))
+    table.merge(curated.where(F.col("run_date") == day))
+    return H.merge_effects(table.read(before), table.read()).select(
+        "source", "id", *[f for f in RECORD_FIELDS if f != "id"], "last_seen", "active", "change")
+
+
 CURRENT_BREWERIES_UPSERT_SQL = """
 WITH k AS (SELECT DISTINCT ON (source, run_date, id) * FROM curated_breweries WHERE id IS NOT NULL),
 l AS (SELECT source, MAX(run_date) AS latest FROM curated_breweries GROUP BY source)
@@ -332,6 +345,20 @@ def scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("source", "id", "valid_from", "valid_to", "current", *H.SCD_FIELDS)
 
 
+def scd2_extend(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
+    """Extend the stored history of all earlier run dates with one more (by default the latest),
+    and tell which versions it opened and closed."""
+    from lakestrata.plans.history import HistoryTable
+    curated = curated_breweries(spark, data_dir)
+    day = F.lit(run_date or _latest_date(curated)).cast("date")
+    table = HistoryTable(spark, scratch_path(spark, "history-extended"))
+    table.build(curated.where(F.col("run_date") < day))
+    table.extend(curated.where(F.col("run_date") == day))
+    change = F.when(F.col("valid_from") == day, "opened").when(F.col("valid_to") == day, "closed").otherwise("kept")
+    return table.read().select("source", "id", "valid_from", "valid_to", "current", change.alias("change"),
+                               *[f for f in RECORD_FIELDS if f != "id"])
+
+
 def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated records as JSON text with nulls kept and non-ASCII text unescaped."""
     from lakestrata.functions.records import record_json

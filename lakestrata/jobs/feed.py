@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestrata.operators import pages as P
+from lakestrata.operators.curate import curate
 from lakestrata.plans.ingest import bronze_columns, stage_ingest
+from lakestrata.schema import LOCATION
 from lakestrata.session import scratch_path
 from lakestrata.sources.lake import Lake
 from lakestrata.tables import feed_pages
@@ -29,6 +31,17 @@ def page_union(spark: SparkSession, data_dir: str) -> DataFrame:
                         ["id", "name", "state", "state_province", "address_3", "street"])
 
 
+def curate_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate the raw records with every field the feed sends, written to silver and read back."""
+    pages = feed_pages(spark, data_dir)
+    curated = curate(P.all_fields(pages))
+    lake = Lake(spark, scratch_path(spark, "all-fields"))
+    dates = [r.run_date for r in pages.select("run_date").distinct().collect()]
+    lake.write_silver(curated, dates)
+    return lake.read_silver(schema=curated.schema).select(
+        *[c for c in curated.columns if c != LOCATION], LOCATION)
+
+
 def validate_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages before the end that are not arrays, and elements that are not objects."""
     return P.shape_violations(feed_pages(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestrata.schema import (CURATED_FIELDS, DEFAULT_LOCATION, FALLBACK, LOCATION,
-                               RECORD_FIELDS, SLOT, SNAPSHOT)
+                               RECORD_FIELDS, SLOT, SNAPSHOT, record_struct)
 
 
 def fill_fallback(df: DataFrame, target: str = LOCATION, fallbacks: tuple[str, ...] = (FALLBACK,),
@@ -53,10 +53,14 @@ def dedup_first_arrival(landed: DataFrame, payload: list[str] | None = None) ->
 
 def curate(landed: DataFrame) -> DataFrame:
     """Curated rows of landed records: location filled before deduplication, then the first
-    arrival of every id per snapshot. Page, pos and fetched_at are dropped."""
-    filled = fill_fallback(landed.select(*SLOT, *RECORD_FIELDS))
-    kept = dedup_first_arrival(filled)
-    return kept.select(*SNAPSHOT, *CURATED_FIELDS)
+    arrival of every id per snapshot. Record fields that ``landed`` lacks count as null, and
+    columns beyond the record fields are carried along. Page, pos and fetched_at are dropped."""
+    types = record_struct()
+    whole = landed.withColumns({f.name: F.lit(None).cast(f.dataType) for f in types if f.name not in landed.columns})
+    further = [c for c in landed.columns if c not in (*SLOT, "fetched_at", *RECORD_FIELDS)]
+    filled = fill_fallback(whole.select(*SLOT, *RECORD_FIELDS, *further))
+    kept = dedup_first_arrival(filled, [*RECORD_FIELDS, *further])
+    return kept.select(*SNAPSHOT, *CURATED_FIELDS, *further)
 
 
 def as_read_back(curated: DataFrame) -> DataFrame:

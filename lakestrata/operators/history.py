@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakestrata.functions.compare import any_differs, differs, null_safe_keys
 from lakestrata.operators.dates import snapshot_dates
-from lakestrata.operators.joins import checked_small
+from lakestrata.operators.joins import checked_small, join_small
 from lakestrata.operators.summarize import summarize
 from lakestrata.schema import CURATED_FIELDS, LOCATION, SNAPSHOT
 
@@ -147,23 +147,44 @@ CURRENT_FIELDS = ["name", "brewery_type", "city", "state_province", "state", "ph
 def merge_current(current: DataFrame | None, snapshots: DataFrame) -> DataFrame:
     """Merge curated snapshots into the current-breweries table.
 
-    ``current`` has source, id, the current fields, last_seen and source_latest. The merge is
-    an aggregate per (source, id) keeping the row of the latest run date, so merging dates in
+    ``current`` has source, id, the record fields, last_seen, source_latest and active. The merge
+    is an aggregate per (source, id) keeping the row of the latest run date, so merging dates in
     any grouping, or merging a date again, gives the same table. ``active`` is true when a
-    brewery was seen on its source's latest merged run date.
+    brewery was seen on its source's latest merged run date; a date on which a source sent only
+    null ids counts too. A corrected copy of a merged snapshot replaces it: its values win, and
+    breweries it no longer holds become inactive.
     """
-    incoming = keyed(snapshots).select("source", "id", *CURRENT_FIELDS,
-                                       F.col("run_date").alias("last_seen"))
-    rows = incoming if current is None else current.select(
-        "source", "id", *CURRENT_FIELDS, "last_seen").unionByName(incoming)
+    incoming = keyed(snapshots).select("source", "id", *VALUE_FIELDS, F.col("run_date").alias("last_seen"),
+                                       F.lit(True).alias("seen"), F.lit(1).alias("order"))
+    days = snapshots.select("source", "run_date").distinct()
+    latest = days.withColumnRenamed("run_date", "source_latest")
+    rows = incoming
+    if current is not None:
+        latest = latest.unionByName(current.select("source", "source_latest"))
+        merged = days.select("source", F.col("run_date").alias("last_seen"), F.lit(True).alias("again"))
+        known = join_small(current, merged, ["source", "last_seen"], "left").select(
+            "source", "id", *VALUE_FIELDS, "last_seen",
+            (F.col("active") & F.col("again").isNull()).alias("seen"), F.lit(0).alias("order"))
+        rows = known.unionByName(incoming)
     best = rows.groupBy("source", "id").agg(
-        F.max_by(F.struct(*CURRENT_FIELDS), F.col("last_seen")).alias("r"),
-        F.max("last_seen").alias("last_seen"))
-    latest = best.groupBy("source").agg(F.max("last_seen").alias("source_latest"))
-    return (best.join(latest, "source")
-            .select("source", "id", *[F.col(f"r.{f}").alias(f) for f in CURRENT_FIELDS],
-                    "last_seen", "source_latest",
-                    (F.col("last_seen") == F.col("source_latest")).alias("active")))
+        F.max_by(F.struct(*VALUE_FIELDS, "last_seen", "seen"), F.struct("last_seen", "order")).alias("r"))
+    latest = latest.groupBy("source").agg(F.max("source_latest").alias("source_latest"))
+    return best.join(latest, "source").select(
+        "source", "id", *[F.col(f"r.{f}").alias(f) for f in [*VALUE_FIELDS, "last_seen"]], "source_latest",
+        (F.col("r.seen") & (F.col("r.last_seen") == F.col("source_latest"))).alias("active"))
+
+
+def merge_effects(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """The merged table with ``change``, what the merge did to each brewery: inserted,
+    reactivated, updated, deactivated or unchanged."""
+    if before is None:
+        return after.withColumn("change", F.lit("inserted"))
+    joined = after.alias("a").join(before.alias("b"), ["source", "id"], "left")
+    was, now = F.col("b.active"), F.col("a.active")
+    change = (F.when(was.isNull(), "inserted").when(~was & now, "reactivated").when(was & ~now, "deactivated")
+              .when(was & any_differs("a", "b", VALUE_FIELDS), "updated").otherwise("unchanged"))
+    return joined.select(*["source", "id", *[f"a.{f}" for f in after.columns if f not in ("source", "id")]],
+                         change.alias("change"))
 
 
 SCD_FIELDS = ["name", "brewery_type", "city", "state_province", "state", "phone", "website_url"]
@@ -195,32 +216,23 @@ def scd2_history(curated: DataFrame) -> DataFrame:
                     *[F.col(f"r.{f}").alias(f) for f in VALUE_FIELDS])
 
 
-def extend_history(history: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The history after one more run date per source.
+def extend_open(open_versions: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """What becomes of the open versions of a history on one more run date per source.
 
-    ``snapshot`` holds the curated rows of each source's next run date, later than every date
-    already in ``history``. Open versions whose brewery is absent or changed on that date are
-    closed there; changed and new breweries open a version; everything else is kept as is,
-    so closed versions are carried over unchanged."""
+    ``snapshot`` holds the curated rows of each source's next run date. Versions whose brewery
+    is absent or changed on that date are closed there, changed and new breweries open a version,
+    and all others, those of sources without rows on the date included, stay open. One join
+    yields all of them; versions closed earlier take no part."""
     snap = keyed(snapshot).select("source", "id", "run_date", *VALUE_FIELDS)
-    day = snapshot.select("source", "run_date").distinct()
-    open_v = history.where(F.col("current")).alias("h")
-    s = snap.alias("s")
-    joined = open_v.join(s, ["source", "id"], "full_outer").join(
-        F.broadcast(day.withColumnRenamed("run_date", "_day")), "source", "left")
-    same = F.col("h.valid_from").isNotNull() & F.col("s.run_date").isNotNull() & \
-        ~any_differs("h", "s", VALUE_FIELDS)
-    had = F.col("h.valid_from").isNotNull()
-    has = F.col("s.run_date").isNotNull()
-    kept_open = joined.where(had & (same | F.col("_day").isNull())).select(
-        "source", "id", "h.valid_from", F.lit(None).cast("date").alias("valid_to"),
-        F.lit(True).alias("current"), *[F.col(f"h.{f}").alias(f) for f in VALUE_FIELDS])
-    closed = joined.where(had & ~same & F.col("_day").isNotNull()).select(
-        "source", "id", "h.valid_from", F.col("_day").alias("valid_to"),
-        F.lit(False).alias("current"), *[F.col(f"h.{f}").alias(f) for f in VALUE_FIELDS])
-    opened = joined.where(has & ~same).select(
-        "source", "id", F.col("s.run_date").alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("current"),
-        *[F.col(f"s.{f}").alias(f) for f in VALUE_FIELDS])
-    done = history.where(~F.col("current")).select(*HISTORY_COLUMNS)
-    return done.unionByName(kept_open).unionByName(closed).unionByName(opened)
+    day = snapshot.select("source", F.col("run_date").alias("day")).distinct()
+    joined = join_small(open_versions.alias("h").join(snap.alias("s"), ["source", "id"], "full_outer"),
+                        day, "source", "left")
+    had, has = F.col("h.valid_from").isNotNull(), F.col("s.run_date").isNotNull()
+    same = had & has & ~any_differs("h", "s", VALUE_FIELDS)
+    stays = F.struct(F.col("h.valid_from").alias("valid_from"), F.when(~same, F.col("day")).alias("valid_to"),
+                     *[F.col(f"h.{f}").alias(f) for f in VALUE_FIELDS])
+    opens = F.struct(F.col("s.run_date").alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
+                     *[F.col(f"s.{f}").alias(f) for f in VALUE_FIELDS])
+    versions = F.array_compact(F.array(F.when(had, stays), F.when(has & ~same, opens)))
+    return (joined.select("source", "id", F.explode(versions).alias("v")).select("source", "id", "v.*")
+            .withColumn("current", F.col("valid_to").isNull()).select(*HISTORY_COLUMNS))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestrata.functions import json as J
 from lakestrata.operators.dates import snapshot_dates
 from lakestrata.operators.joins import checked_small
-from lakestrata.schema import PAGE_KEY, PAGE_SIZE, SLOT, SNAPSHOT
+from lakestrata.schema import PAGE_KEY, PAGE_SIZE, RECORD_FIELDS, SLOT, SNAPSHOT
 from lakestrata.sources.feed import (decoded_objects, end_pages, page_elements, page_meta,
                                      snapshot_bounds)
 
@@ -38,6 +38,31 @@ def page_union(pages: DataFrame, fields: list[str]) -> DataFrame:
     return out.dropDuplicates(SLOT)
 
 
+def further_fields(records: DataFrame, column: str = "record") -> list[Column]:
+    """A text column for each field that occurs in any record beyond the known record fields.
+
+    Only the distinct names reach Spark's driver, which needs them as the table's columns. A name that
+    another column has already, in any letter case, gets underscores at its end."""
+    entries = J.object_entries(F.col(column))
+    names = records.where(J.is_object(F.col(column))).select(F.explode(F.map_keys(entries)).alias("name"))
+    names = names.where(~F.col("name").isin(RECORD_FIELDS)).distinct().orderBy("name")
+    taken, out = {*SLOT, "fetched_at", *RECORD_FIELDS}, []
+    for (name,) in names.collect():
+        alias = name or "_"
+        while alias.lower() in taken:
+            alias += "_"
+        taken.add(alias.lower())
+        out.append(F.try_variant_get(F.try_element_at(entries, F.lit(name)), "$", "string").alias(alias))
+    return out
+
+
+def all_fields(pages: DataFrame) -> DataFrame:
+    """The object elements that ``paged_scan`` reads, with every field of any record as text."""
+    elems = page_elements(pages, readable_snapshots(pages)).where(J.is_object(F.col("elem")))
+    known = [J.field_text(F.col("elem"), f).alias(f) for f in RECORD_FIELDS]
+    return elems.select(*SLOT, *known, *further_fields(elems, "elem"))
+
+
 def running_total(df: DataFrame, keys: list[str], order: str, value: str, out: str,
                   block: int = 4096) -> DataFrame:
     """Add ``out``, the sum of ``value`` over rows of the same ``keys`` with ``order`` up to

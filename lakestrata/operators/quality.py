@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakestrata.functions.compare import any_differs, null_safe_keys
 from lakestrata.functions.text import (canonical_location, is_blank_text, is_missing,
                                        missing_fields, strip_ws)
-from lakestrata.operators.curate import curate, distinct_slots, first_arrival
+from lakestrata.operators.curate import dedup_first_arrival, distinct_slots, fill_fallback, first_arrival
 from lakestrata.operators.joins import checked_small
 from lakestrata.schema import LOCATION, RECORD_FIELDS, REQUIRED_FIELDS, SLOT, SNAPSHOT
 
@@ -129,7 +129,7 @@ def stage_row_counts(landed: DataFrame) -> DataFrame:
 
 def silver_quality_counts(landed: DataFrame) -> DataFrame:
     """Curation's own counts per snapshot, taken before the partitioned write."""
-    cur = curate(landed)
+    cur = dedup_first_arrival(fill_fallback(landed), payload=[LOCATION])
     return cur.groupBy(*SNAPSHOT).agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col(LOCATION).isNull()).alias("null_rows"),

@@ -1,59 +1,36 @@
 """A stored table of current breweries, merged snapshot by snapshot.
 
-Each merge writes a new version of the table (a folder per version) and then records the
-version as current; readers read the recorded version. Writing a new version instead of
-rewriting in place keeps the previous version readable until the new one is complete, so a
-failed merge leaves the table as it was.
-"""
+Each merge writes the table anew and then records it as current, so the previous one stays
+readable until then and a failed merge leaves the table as it was."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakestrata.operators.history import merge_current
-from lakestrata.sources.lake import path_exists
+from lakestrata.plans.versions import Versions
 
 
 class CurrentTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.versions = Versions(spark, root)
 
-    def _versions(self) -> list[int]:
-        if not path_exists(self.spark, f"{self.root}/_current"):
-            return []
-        return [r[0] for r in self.spark.read.parquet(f"{self.root}/_current")
-                .agg(F.max("version")).collect() if r[0] is not None]
-
-    def version(self) -> int | None:
-        v = self._versions()
-        return v[0] if v else None
-
-    def read(self) -> DataFrame | None:
-        v = self.version()
-        if v is None:
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The table after its latest merge, or after merge number ``version``."""
+        folders = self.versions.recorded()[:version]
+        if not folders:
             return None
-        return self.spark.read.parquet(f"{self.root}/v={v}")
-
-    def merge(self, snapshots: DataFrame, in_date_order: bool = False) -> int:
-        """Merge curated snapshots into the table; returns the new version.
-
-        With ``in_date_order`` each run date is merged as its own version, oldest first;
-        otherwise all run dates are merged in one pass, which gives the same table."""
-        if in_date_order:
-            dates = sorted(r[0] for r in snapshots.select("run_date").distinct().collect())
-            v = self.version()
-            for d in dates:
-                v = self._merge_once(snapshots.where(F.col("run_date") == F.lit(d)))
-            return v
-        return self._merge_once(snapshots)
-
-    def _merge_once(self, snapshots: DataFrame) -> int:
-        current = self.read()
-        merged = merge_current(current, snapshots)
-        v = (self.version() or 0) + 1
-        merged.write.mode("error").parquet(f"{self.root}/v={v}")
-        (self.spark.createDataFrame([(v,)], "version int")
-         .write.mode("append").parquet(f"{self.root}/_current"))
-        return v
+        return self.spark.read.parquet(f"{self.versions.root}/{folders[-1]}")
+
+    def merge(self, snapshots: DataFrame, in_date_order: bool = False) -> int | None:
+        """Merge curated snapshots into the table; returns the number of the last merge.
+
+        With ``in_date_order`` each run date is merged on its own, oldest first; otherwise all
+        run dates are merged in one pass, which gives the same table."""
+        if not in_date_order:
+            return self.versions.add(merge_current(self.read(), snapshots))
+        version = len(self.versions.recorded()) or None
+        for (day,) in snapshots.select("run_date").distinct().orderBy("run_date").collect():
+            version = self.versions.add(merge_current(self.read(), snapshots.where(snapshots.run_date == day)))
+        return version

@@ -1,46 +1,51 @@
 """A stored type-2 history of curated breweries that later run dates extend.
 
-Like the current table, each change writes a new version folder and then records it as
-current, so readers never see a half-written history."""
+Every change writes one folder with the versions it closed and all that are open after it.
+Closed versions stay where they were written; open ones are read from the latest folder only."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakestrata.operators.history import HISTORY_COLUMNS, extend_history, scd2_history
-from lakestrata.sources.lake import path_exists
+from lakestrata.operators.history import HISTORY_COLUMNS, VALUE_FIELDS, extend_open, scd2_history
+from lakestrata.plans.versions import Versions
+from lakestrata.schema import record_struct
+
+SCHEMA = T.StructType([
+    T.StructField("source", T.StringType()), T.StructField("id", T.StringType()),
+    T.StructField("valid_from", T.DateType()), T.StructField("valid_to", T.DateType()),
+    T.StructField("change", T.StringType()), T.StructField("current", T.BooleanType()),
+    *record_struct(VALUE_FIELDS)])
 
 
 class HistoryTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def version(self) -> int | None:
-        path = f"{self.root}/_current"
-        if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(path).agg(F.max("version")).first()[0]
+        self.versions = Versions(spark, root)
 
     def read(self) -> DataFrame | None:
-        v = self.version()
-        return None if v is None else self.spark.read.parquet(f"{self.root}/v={v}")
+        folders = self.versions.recorded()
+        if not folders:
+            return None
+        rows = (self.spark.read.schema(SCHEMA).option("basePath", self.versions.root)
+                .parquet(*[f"{self.versions.root}/{f}" for f in folders]))
+        latest = folders[-1].partition("=")[2]
+        return rows.where(~F.col("current") | (F.col("change") == latest)).select(*HISTORY_COLUMNS)
 
     def _write(self, history: DataFrame) -> int:
-        v = (self.version() or 0) + 1
-        history.select(*HISTORY_COLUMNS).write.mode("error").parquet(f"{self.root}/v={v}")
-        (self.spark.createDataFrame([(v,)], "version int")
-         .write.mode("append").parquet(f"{self.root}/_current"))
-        return v
+        return self.versions.add(history.select(*HISTORY_COLUMNS), ("current",))
 
     def build(self, curated: DataFrame) -> int:
         """Write the history of all run dates of ``curated`` in one pass."""
+        if self.versions.recorded():
+            raise ValueError("the history exists already; extend it")
         return self._write(scd2_history(curated))
 
     def extend(self, snapshot: DataFrame) -> int:
         """Add one later run date per source (the curated rows of that date)."""
-        current = self.read()
-        if current is None:
+        history = self.read()
+        if history is None:
             return self.build(snapshot)
-        return self._write(extend_history(current, snapshot))
+        return self._write(extend_open(history.where("current"), snapshot))

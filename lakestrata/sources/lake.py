@@ -146,23 +146,23 @@ class Lake:
         )
 
     def write_silver(self, curated: DataFrame, dates, rows: int | None = None) -> None:
-        """Replace the given dates of silver, partitioned by location.
+        """Replace the given dates of silver with all columns of ``curated``, partitioned by location.
 
         Rows are rebalanced on (run_date, location) first so that each location folder is
         written by few tasks; adaptive execution splits a hot location into several files
         instead of one oversized task. When the row count is known, it sets the number of
         write tasks (about a million rows each, at least one per core)."""
-        cols = CURATED_SCHEMA.fieldNames()
         hint = ["run_date", "state_province"]
         if rows is not None:
             tasks = max(self.spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_FILE))
             hint = [tasks, *hint]
-        df = curated.select(*cols).hint("rebalance", *hint)
+        df = curated.hint("rebalance", *hint)
         self._write_dates(df, SILVER, dates, "parquet", ("state_province",))
 
-    def read_silver(self, run_dates=None) -> DataFrame:
-        """Curated rows of the given (default: all finished) dates, partition values as text."""
-        return self._read_parquet_dates(SILVER, CURATED_SCHEMA, run_dates)
+    def read_silver(self, run_dates=None, schema: T.StructType = CURATED_SCHEMA) -> DataFrame:
+        """Curated rows of the given (default: all finished) dates, partition values as text.
+        A ``schema`` with further fields reads those too; dates without them give null."""
+        return self._read_parquet_dates(SILVER, schema, run_dates)
 
     def write_gold(self, summary: DataFrame, dates) -> None:
         """Replace the given dates of the summary, unpartitioned within a date and sorted by
