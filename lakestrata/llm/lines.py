@@ -15,16 +15,24 @@ BANDS = 8
 MINIMA = 3
 # Lines of a band's bucket with which all others are compared.
 CENTRES = 3
-SHINGLE = r"(?<!\S)(?=(\S[\s\S]{0,7}))"
+# Bytes of a shingle of 8 characters, 4 for each.
+SHINGLE = 32
 
 
-def _runs(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
+def _wide(line: Column) -> Column:
+    """The line with 4 bytes for each character, so that any position is found at once."""
+    return F.encode(line, "UTF-32")
+
+
+def _starts(wide: Column) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.octet_length(wide) - (SHINGLE - 1), F.lit(1)), F.lit(4))
 
 
 def line_shingles(line: Column) -> Column:
-    """Hashes of the distinct runs of up to 8 characters that begin with a word."""
-    return F.array_distinct(F.transform(_runs(line), lambda s: F.xxhash64(s)))
+    """Hashes of the distinct runs of 8 characters at all positions; a shorter line is one run."""
+    # The outer lambda keeps the line from being encoded again for every run.
+    return F.array_distinct(F.flatten(F.transform(F.array(_wide(line)), lambda w: F.transform(
+        _starts(w), lambda at: F.xxhash64(F.substring(w, at, F.lit(SHINGLE)))))))
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
@@ -32,7 +40,9 @@ def _buckets(lines: DataFrame) -> DataFrame:
 
     Shingles are exploded and reduced by an aggregate, which Spark compiles and combines
     map-side. Each minimum is taken over the shingles' hashes after an exclusive or."""
-    values = lines.select("hash", F.explode(_runs(F.col("line"))).alias("run")).select("hash", F.hash("run").alias("v"))
+    values = (lines.select("hash", _wide(F.col("line")).alias("wide"))
+              .select("hash", "wide", F.explode(_starts(F.col("wide"))).alias("at"))
+              .select("hash", F.hash(F.substring("wide", F.col("at"), F.lit(SHINGLE))).alias("v")))
     minima = [F.min(F.col("v").bitwiseXOR(F.lit((n + 1) * 0x9E3779B1 % (1 << 31)))).alias(f"m{n}")
               for n in range(BANDS * MINIMA)]
     bands = [F.xxhash64(F.lit(b), *[f"m{b * MINIMA + i}" for i in range(MINIMA)]) for b in range(BANDS)]

@@ -8,7 +8,7 @@ from lakestrata.llm import lines
 
 
 def shingles(line):
-    return {line[i:i + 8] for i in range(len(line)) if not line[i].isspace() and (i == 0 or line[i - 1].isspace())}
+    return {line[i:i + 8] for i in range(max(1, len(line) - 7))}
 
 
 def plain(rows):
@@ -45,6 +45,21 @@ def test_lines(spark):
         assert r.text == (None if text is None else "\n".join(kept))
 
 
+def repeats(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    return {(r.doc_id, r.n): (r.first_key, r.first_n) for r in lines.repeated_lines(docs).collect()}
+
+
+def test_whole_lines_count(spark):
+    # Made up for the test: links, log lines and unspaced text that differ after their first characters.
+    texts = ["https://example.org/shop/red-shoes", "https://news.test/2024/05/flood", "order_id=1000001",
+             "order_id=9999999", "今日は天気がいいので公園へ行きます", "今日は天気がいいので家で本を読みました",
+             "\U0001f600" * 5 + "abcdefgh", "\U0001f600" * 5 + "hgfedcba",
+             "https://example.org/shop/summer/collection/shoes/red-leather-sandals?size=41",
+             "https://example.org/shop/summer/collection/shoes/red-leather-sandals?size=42"]
+    assert repeats(spark, texts) == plain(list(enumerate(texts))) == {(9, 0): (8, 0)}
+
+
 def test_odd_documents(odd_docs, no_docs):
     assert lines.drop_repeated_lines(odd_docs).count() == odd_docs.count()
     assert lines.repeated_lines(no_docs).count() == 0
