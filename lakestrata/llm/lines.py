@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,14 +11,19 @@ from lakestrata.operators.components import connected_components
 from lakestrata.operators.joins import join_small
 from lakestrata.session import stage_parquet
 
-SIMILARITY = 0.8
 # At a similarity of 0.8, two lines agree in one of 8 bands of 3 minima with odds of 99.7 %.
 BANDS = 8
 MINIMA = 3
-# Lines of a band's bucket with which all others are compared.
+# Most lines in a bucket that are all compared with each other at once.
+CROWD = 16
+# Lines of a larger bucket with which its others are compared first.
 CENTRES = 3
 # Bytes of a shingle of 8 characters, 4 for each.
 SHINGLE = 32
+# Pairs of lines compared in a task.
+PAIRS_PER_TASK = 10_000
+# Set sizes of one class differ by less than this factor.
+CLASS = 1.05
 
 
 def _wide(line: Column) -> Column:
@@ -57,6 +64,88 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
         "at", "line", F.xxhash64("line").alias("hash"))
 
 
+def _alike(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of line hashes whose lines share at least 0.8 of their joint shingles."""
+    pairs = stage_parquet(pairs.distinct(), "line-pairs")
+    # A pair is a few bytes but takes long to compare, so tasks are dealt by number.
+    pairs = pairs.repartition(pairs.count() // PAIRS_PER_TASK + 1, "a", "b")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
+    texts = stage_parquet(
+        join_small(lines.select("hash", "line"), wanted, "hash", "left_semi").dropDuplicates(["hash"]), "line-texts")
+    both = (pairs.join(texts.select(F.col("hash").alias("a"), F.col("line").alias("one")), "a")
+            .join(texts.select(F.col("hash").alias("b"), F.col("line").alias("two")), "b"))
+    # The lambda keeps each set from being built more than once.
+    sets = F.array(F.struct(line_shingles(F.col("one")).alias("x"), line_shingles(F.col("two")).alias("y")))
+    # shared >= 4/5 of all, where shared is |x| + |y| less all
+    return stage_parquet(both.where(F.exists(
+        sets, lambda s: 5 * (F.size(s.x) + F.size(s.y)) >= 9 * F.size(F.array_union(s.x, s.y)))).select("a", "b"),
+        "line-links")
+
+
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(size) / F.lit(log(CLASS))).cast("int")
+
+
+def _rare_runs(lines: DataFrame, crowded: DataFrame) -> DataFrame:
+    """(run, own, other, hash): the shingles by which a line can meet lines of another size.
+
+    Of two lines that are alike, with x and y shingles, at least 4/9 (x + y) are shared. So if
+    each line's shingles are put in one order, the rarest first, the two have one in common
+    among the first x + 1 - 4/9 (x + y) of the one and y + 1 - 4/9 (x + y) of the other. Sizes
+    differ by a quarter at most and are dealt into classes; ``own`` and ``other`` name the
+    line's class and the class it looks for."""
+    runs = stage_parquet(
+        join_small(lines.select("hash", "line"), crowded, "hash", "left_semi").dropDuplicates(["hash"])
+        .select("hash", F.explode(line_shingles(F.col("line"))).alias("run")), "line-runs")
+    often = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+    sets = (runs.join(often, "run").groupBy("hash").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("runs"))
+            .withColumn("size", F.size("runs")).withColumn("own", _size_class(F.col("size"))))
+    least, most = F.ceil(F.col("size") * 4 / 5), F.floor(F.col("size") * 5 / 4)
+    dealt = sets.withColumn("other", F.explode(F.sequence(_size_class(least), _size_class(most))))
+    smallest = F.greatest(least, F.ceil(F.pow(F.lit(CLASS), F.col("other"))))
+    reach = F.col("size") + 1 - F.ceil((F.col("size") + smallest) * 4 / 9)
+    return (dealt.select("hash", "own", "other", F.explode(F.slice("runs", 1, F.greatest(reach, F.lit(0)).cast("int"))).alias("r"))
+            .where("r.n > 1").select("r.run", "own", "other", "hash"))
+
+
+def _crowded_pairs(lines: DataFrame, crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs (a, b) of crowded lines that may be alike and aren't in one group yet.
+
+    Where lines meet, those of the largest group needn't be compared with each other, so only
+    the rest look for partners."""
+    met = stage_parquet(
+        _rare_runs(lines, crowded).join(groups.withColumnRenamed("node", "hash"), "hash", "left")
+        .withColumn("group", F.coalesce("component", "hash")).drop("component")
+        .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")), "line-meetings")
+    place = ["run", "low", "high"]
+    largest = (met.groupBy(*place, "group").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy(*place).agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.count(F.lit(1)).alias("groups"))
+               .where("groups > 1").drop("groups"))
+    seekers = met.join(largest, place).where("group <> largest").select(
+        "run", F.col("own").alias("other"), F.col("other").alias("own"), F.col("hash").alias("seeker"),
+        F.col("group").alias("seeker_group"))
+    return seekers.join(met, ["run", "own", "other"]).where("group <> seeker_group").select(
+        F.least("hash", "seeker").alias("a"), F.greatest("hash", "seeker").alias("b"))
+
+
+def _links(lines: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all lines that are alike and share a bucket."""
+    bucket = Window.partitionBy("bucket")
+    shared = stage_parquet(_buckets(lines).withColumn("n", F.count(F.lit(1)).over(bucket)).where("n > 1"), "line-buckets")
+    small = shared.where(F.col("n") <= CROWD).groupBy("bucket").agg(F.collect_list("hash").alias("all"))
+    near = small.select("all", F.explode("all").alias("a")).select("a", F.explode("all").alias("b"))
+    large = shared.where(F.col("n") > CROWD)
+    centres = F.array(*[F.min(F.struct(F.xxhash64("hash", "bucket", F.lit(c)), "hash")).over(bucket)["hash"]
+                        for c in range(CENTRES)])
+    central = large.withColumn("centres", centres).select("hash", F.explode("centres").alias("centre")).select(
+        F.least("hash", "centre").alias("a"), F.greatest("hash", "centre").alias("b"))
+    links = _alike(lines, near.union(central).where("a < b"))
+    crowded = large.select("hash").distinct()
+    if crowded.isEmpty():
+        return links
+    return links.union(_alike(lines, _crowded_pairs(lines, crowded, connected_components(links))))
+
+
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n, first_key, first_n): every line that repeats an earlier one, and which.
 
@@ -65,26 +154,12 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     smallest key and number. Blank lines never repeat. Null texts have no lines, and rows with
     equal keys, null included, count as one document.
 
-    Equal lines are merged before anything is compared. In each band's bucket the others are
-    compared with CENTRES lines, not with each other, and links of any length are followed."""
+    Equal lines are merged before anything is compared. The lines of a small bucket are all
+    compared with each other. Those of larger ones are first compared with a few centres, which
+    joins large groups of copies, and then with every line outside their group that shares one
+    of their rarest shingles. Links of any length are followed."""
     lines = _lines(docs, key, text)
-    bucket = Window.partitionBy("bucket")
-    centres = F.array(*[F.min(F.struct(F.xxhash64("hash", F.lit(c)), "hash")).over(bucket)["hash"]
-                        for c in range(CENTRES)])
-    # Counted first: only the two keys are shuffled, and lines without company need no centres.
-    shared_buckets = _buckets(lines).withColumn("n", F.count(F.lit(1)).over(bucket)).where("n > 1")
-    near = (shared_buckets.withColumn("centres", centres)
-            .select("hash", F.explode("centres").alias("other")).where("hash <> other"))
-    pairs = stage_parquet(near.select(F.greatest("hash", "other").alias("hash"), F.least("hash", "other").alias("other"))
-                          .distinct(), "line-pairs")
-    wanted = pairs.select("hash").union(pairs.select("other")).distinct()
-    sets = stage_parquet(join_small(lines.select("hash", "line"), wanted, "hash", "left_semi").dropDuplicates(["hash"])
-                         .select("hash", line_shingles(F.col("line")).alias("shingles")), "line-shingles")
-    both = (pairs.join(sets, "hash")
-            .join(sets.select(F.col("hash").alias("other"), F.col("shingles").alias("others")), "other"))
-    shared = F.size(F.array_intersect("shingles", "others"))
-    alike = both.where(shared >= SIMILARITY * (F.size("shingles") + F.size("others") - shared))
-    groups = connected_components(alike.select(F.col("hash").alias("a"), F.col("other").alias("b")))
+    groups = connected_components(_links(lines))
     places = stage_parquet(
         join_small(lines.select("at", "hash"), groups.withColumnRenamed("node", "hash"), "hash", "left")
         .select("at", F.coalesce("component", "hash").alias("group")), "line-places")

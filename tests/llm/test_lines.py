@@ -60,6 +60,15 @@ def test_whole_lines_count(spark):
     assert repeats(spark, texts) == plain(list(enumerate(texts))) == {(9, 0): (8, 0)}
 
 
+def test_partners_among_many_lines_with_a_common_passage(spark):
+    common, texts = "abcdefghijklmnopqrstuvwxyz0123456789-+", []
+    for i in range(400):
+        own = "".join(chr(0x4E00 + 3 * i + j) for j in range(3))
+        texts += [common + own + "xx", common + own + "yy"]
+    # Partners share 34 of 38 shingles, other lines 31 of 41.
+    assert repeats(spark, texts) == {(i, 0): (i - 1, 0) for i in range(1, 800, 2)}
+
+
 def test_odd_documents(odd_docs, no_docs):
     assert lines.drop_repeated_lines(odd_docs).count() == odd_docs.count()
     assert lines.repeated_lines(no_docs).count() == 0
