@@ -14,6 +14,8 @@ from lakestrata.session import stage_parquet
 # At a similarity of 0.8, two lines agree in one of 8 bands of 3 minima with odds of 99.7 %.
 BANDS = 8
 MINIMA = 3
+# Factors of the minima's hashes, odd and below 2**31.
+FACTORS = [pow(48271, 7 * n + 5, (1 << 31) - 1) | 1 for n in range(BANDS * MINIMA)]
 # Most lines in a bucket that are all compared with each other at once.
 CROWD = 16
 # Lines of a larger bucket with which its others are compared first.
@@ -46,12 +48,13 @@ def _buckets(lines: DataFrame) -> DataFrame:
     """(hash, bucket): one bucket in each band for every distinct line.
 
     Shingles are exploded and reduced by an aggregate, which Spark compiles and combines
-    map-side. Each minimum is taken over the shingles' hashes after an exclusive or."""
+    map-side. Each minimum orders the shingles anew: their 32-bit hashes are multiplied by an
+    odd factor of its own, modulo 2**32."""
     values = (lines.select("hash", _wide(F.col("line")).alias("wide"))
               .select("hash", "wide", F.explode(_starts(F.col("wide"))).alias("at"))
-              .select("hash", F.hash(F.substring("wide", F.col("at"), F.lit(SHINGLE))).alias("v")))
-    minima = [F.min(F.col("v").bitwiseXOR(F.lit((n + 1) * 0x9E3779B1 % (1 << 31)))).alias(f"m{n}")
-              for n in range(BANDS * MINIMA)]
+              .select("hash", F.hash(F.substring("wide", F.col("at"), F.lit(SHINGLE))).cast("long").alias("v")))
+    minima = [F.min((F.col("v") * F.lit(f)).bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"m{n}")
+              for n, f in enumerate(FACTORS)]
     bands = [F.xxhash64(F.lit(b), *[f"m{b * MINIMA + i}" for i in range(MINIMA)]) for b in range(BANDS)]
     return values.groupBy("hash").agg(*minima).select("hash", F.explode(F.array(*bands)).alias("bucket"))
 

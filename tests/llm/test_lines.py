@@ -69,6 +69,16 @@ def test_partners_among_many_lines_with_a_common_passage(spark):
     assert repeats(spark, texts) == {(i, 0): (i - 1, 0) for i in range(1, 800, 2)}
 
 
+def test_short_lines_meet_in_a_bucket(spark):
+    rng = random.Random(4)
+    texts = []
+    for _ in range(1_500):
+        line = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=16))
+        texts += [line, line + rng.choice("0123456789") + rng.choice("0123456789")]
+    # 9 of 11 shingles are shared; the odds of meeting are 99.8 %.
+    assert len(repeats(spark, texts)) >= 0.99 * 1_500
+
+
 def test_odd_documents(odd_docs, no_docs):
     assert lines.drop_repeated_lines(odd_docs).count() == odd_docs.count()
     assert lines.repeated_lines(no_docs).count() == 0
