@@ -13,7 +13,7 @@ from lakestrata.llm.batches import annotate
 from lakestrata.llm.decontaminate import words
 
 WINDOW = 64            # words in a window
-STRIDE = 48            # words from one window to the next
+STRIDE = 32            # words from one window to the next; passages of up to 33 words lie whole in one
 HIDDEN = 8             # state size in each direction
 BUCKETS = 1 << 18      # hashed words, and hashed runs of characters
 CACHED_WORDS = 100_000

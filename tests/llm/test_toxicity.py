@@ -68,3 +68,10 @@ def test_odd_documents(odd_docs, no_docs, spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     from pyspark.sql import functions as F
     assert toxicity.fit_toxicity(odd_docs, none, F.lit(True)) is None
+
+
+def test_every_passage_of_half_a_window_lies_whole_in_one():
+    half = toxicity.WINDOW // 2
+    for n in range(half, 400):
+        starts = toxicity._windows(n)
+        assert all(any(s <= at and at + half <= s + toxicity.WINDOW for s in starts) for at in range(n - half + 1))
