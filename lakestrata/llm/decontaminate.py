@@ -91,13 +91,14 @@ class Windows:
 
 def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple]]:
     """The benchmark's items in lists of bounded size, one at a time."""
-    rows = benchmark.where(F.col(item).isNotNull()).select(
+    rows = benchmark.select(
         F.col(item).cast("string").alias("item"), F.col(text).cast("binary").alias("text"))
     total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = -(-total // BLOCK_BYTES) or 1
     for part in range(parts):
         own = rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part) if parts > 1 else rows
-        yield sorted((r.item, bytes(r.text or b"")) for r in own.distinct().collect())
+        yield sorted(((r.item, bytes(r.text or b"")) for r in own.distinct().collect()),
+                     key=lambda i: (i[0] is not None, i[0] or "", i[1]))
 
 
 def _word_counts(docs: DataFrame, text: str, wanted: set[bytes]) -> dict[bytes, int]:
@@ -128,8 +129,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = 10, t
     An item of fewer words, but not none, is one window. Returns ``row`` (the input columns)
     and ``out``: n_words, n_hit (words inside any occurrence), items (ids, sorted as strings,
     of the items with an occurring window) and items_sha256 (of those ids, comma-joined).
-    Null and empty texts have no words; items with a null id are ignored, and rows that repeat
-    an id are parts of one item.
+    Null and empty texts have no words. Items with a null id count in n_hit but aren't listed,
+    and rows that repeat an id are parts of one item.
 
     The benchmark is broadcast in blocks of at most BLOCK_BYTES of text. Documents pass
     through one search for each block and are never shuffled."""
@@ -181,7 +182,7 @@ def _search(windows: Windows, texts: list) -> dict:
             hit = np.concatenate([[False], np.cumsum(edge)[:-1] > 0, [False]])
             out["spans"].append(np.flatnonzero(hit[1:] != hit[:-1]))
             own_items = {i for w in np.unique(window) for i in windows.owners[w]}
-            out["items"].append(sorted({windows.items[i] for i in own_items}))
+            out["items"].append(sorted({windows.items[i] for i in own_items} - {None}))
         else:
             out["spans"].append([])
             out["items"].append([])

@@ -52,3 +52,11 @@ def test_no_documents_or_items(odd_docs, no_docs, spark):
     assert decontaminate.find_benchmark_text(no_docs, none).count() == 0
     out = decontaminate.find_benchmark_text(odd_docs, none)
     assert out.where("out.n_hit > 0 OR size(out.items) > 0").count() == 0
+
+
+def test_an_item_without_an_id_is_found_but_not_listed(spark):
+    passage = "one two three four five six seven eight nine ten eleven twelve"
+    docs = spark.createDataFrame([(1, f"before {passage} after")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, passage), (7, "something else")], "item_id long, text string")
+    out = decontaminate.find_benchmark_text(docs, benchmark).first().out
+    assert (out.n_hit, out["items"]) == (12, [])
