@@ -6,7 +6,6 @@ from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 
 from lakestrata.session import build_session
@@ -34,22 +33,3 @@ def small(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-def duck(data_dir: str):
-    con = duckdb.connect()
-    for t in ("feed_pages", "landed_records", "curated_breweries"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
-    return con
-
-
-def normalize(rows):
-    out = []
-    for r in rows:
-        out.append(tuple(tuple(x) if isinstance(x, (list, tuple)) else
-                         (round(x, 9) if isinstance(x, float) else x) for x in r))
-    return sorted(out, key=repr)
-
-
-def rows_of(df):
-    return [tuple(r) for r in df.collect()]

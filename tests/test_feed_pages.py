@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import feed_model as FM
-from conftest import rows_of
+from table_rows import rows_of
 from lakestrata.jobs import feed
 
 

@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from conftest import rows_of
+from table_rows import rows_of
 from lakestrata.operators import history as H
 from lakestrata.operators import matching as M
 from lakestrata.operators.impute import fit_type_model, predict_types, _prepared

@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_rows import rows_of
 from lakestrata.plans.daily import StopRun, backfill, run_daily
 from lakestrata.schema import CURATED_SCHEMA
 from lakestrata.sources.lake import Lake

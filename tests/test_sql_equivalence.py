@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck, normalize, rows_of
+from table_rows import duck, normalize, rows_of
 from lakestrata.jobs import curated, feed, landed
 
 CASES = [
