@@ -7,14 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestrata.llm import (chat, code_search, decontaminate, language, lines, mixing, repeats, simhash, token_files,
-                            toxicity)
+from lakestrata.llm import (chat, code_search, decontaminate, language, lines, mixing, negatives, repeats, simhash,
+                            token_files, toxicity, url_filter, vector_codes, vectors)
 from lakestrata.session import scratch_path
 from lakestrata.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_TEXT = 2
 TOXIC_SCORE = 0.7
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
+             "net/fr/": "block"}
 
 
 def share(key: str, parts: int) -> Column:
@@ -101,3 +103,30 @@ def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the mix of all sources takes every document."""
     return mixing.mix_report(read_table(spark, data_dir, "documents"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, some of whose labels are shifted by one."""
+    key, label = F.col("vec_id"), F.col("label")
+    rows = read_table(spark, data_dir, "embeddings").select(
+        key.alias("key"), F.when(key % 7 == 0, (label + 1) % 10).otherwise(label).alias("label"),
+        vectors.integer_vector(F.col("embedding")).alias("vector"), (key % 100 == 0).alias("anchor"))
+    return negatives.mine_hard_negatives(rows).select(
+        F.col("anchor").alias("anchor_id"), F.col("positive").alias("positive_id"), "rank",
+        F.col("negative").alias("negative_id"), "positive_score", "negative_score")
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of all embeddings with their errors, and a hash of the codebooks."""
+    rows = read_table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("key"), "label", vectors.integer_vector(F.col("embedding")).alias("vector"))
+    coded, codebooks = vector_codes.compress_vectors(rows)
+    return coded.select(F.col("key").alias("vec_id"), "code", "error", "label_error",
+                        F.lit(vector_codes.codebook_hash(codebooks)).alias("codebooks_sha256"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on every page's URL by URL_RULES, then by words in its host."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    rules = url_filter.rule_table(pages, URL_RULES).unionByName(url_filter.unwanted_sites(pages))
+    return url_filter.judge_urls(pages, rules).select("row.page_id", "host", "path", "rule", "verdict")
