@@ -34,8 +34,10 @@ def record_struct(fields: list[str] = RECORD_FIELDS) -> T.StructType:
     ])
 
 
+SNAPSHOT_SCHEMA = T.StructType([T.StructField("source", T.StringType()), T.StructField("run_date", T.DateType())])
+
 CURATED_SCHEMA = T.StructType(
-    [T.StructField("source", T.StringType()), T.StructField("run_date", T.DateType())]
+    SNAPSHOT_SCHEMA.fields
     + record_struct(CURATED_FIELDS).fields
 )
 

@@ -2,14 +2,13 @@
 
 Layout under a lake root (any Hadoop filesystem URI)::
 
-    bronze/breweries/run_date=YYYY-MM-DD/        JSON lines {source, page, pos, record}
-    silver/breweries/run_date=YYYY-MM-DD/state_province=…/    Parquet
-    gold/brewery_summary/run_date=YYYY-MM-DD/    Parquet, unpartitioned
-
-Every date folder is written by its own Spark job in overwrite mode, so a rerun replaces the
-whole date (no stale location partitions survive) and never touches another date. Spark's
-commit protocol marks a finished folder with ``_SUCCESS``; readers only read finished dates.
-Dates are validated before any path is formed.
+    bronze/breweries/run_date=YYYY-MM-DD/_version=…/                     JSON lines {source, page, pos, record}
+    silver/breweries/run_date=YYYY-MM-DD/_version=…/state_province=…/    Parquet
+    gold/brewery_summary/run_date=YYYY-MM-DD/_version=…/                 Parquet, unpartitioned
+
+A rerun writes a new version of each of its dates and then switches to it (see ``versioned``), so a
+date is replaced whole or not at all, no stale location partitions survive, and other dates are
+never touched. Dates are validated before any path is formed.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakestrata.schema import CURATED_SCHEMA, SUMMARY_SCHEMA
+from lakestrata.sources.versioned import VersionedTable
 
 _DATE_RE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
@@ -42,31 +42,9 @@ def parse_run_date(value) -> dt.date:
     return dt.date.fromisoformat(value)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def finished_dates(spark: SparkSession, dataset_path: str) -> list[dt.date]:
-    """Run dates under ``dataset_path`` whose folder holds a committed write."""
-    fs, p = _fs(spark, dataset_path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("run_date="):
-            d = name[len("run_date="):]
-            if _DATE_RE.match(d) and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                    st.getPath(), "_SUCCESS")):
-                out.append(dt.date.fromisoformat(d))
-    return sorted(out)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
 class Lake:
@@ -83,62 +61,42 @@ class Lake:
         d = parse_run_date(run_date)
         return f"{self.dataset(layer_dataset)}/run_date={d.isoformat()}"
 
+    def table(self, layer_dataset: tuple[str, str]) -> VersionedTable:
+        return VersionedTable(self.spark, self.dataset(layer_dataset))
+
     def finished(self, layer_dataset: tuple[str, str]) -> list[dt.date]:
-        return finished_dates(self.spark, self.dataset(layer_dataset))
-
-    # writing ------------------------------------------------------------------------------
-
-    def _mark(self, layer_dataset, dates) -> None:
-        """Mark date folders complete once the job that wrote them has committed."""
-        jvm = self.spark.sparkContext._jvm
-        for d in dates:
-            fs, p = _fs(self.spark, self.date_path(layer_dataset, d))
-            fs.create(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"), True).close()
-
-    def _write_dates(self, df: DataFrame, layer_dataset, dates, fmt: str,
-                     partition_by: tuple[str, ...] = ()) -> None:
-        """Replace the folders of ``dates`` with the rows of ``df`` (which must hold only
-        those dates), leaving every other date alone.
-
-        Dates whose folder does not exist yet are written by one job with dynamic partition
-        overwrite. A date that exists already is overwritten by a job of its own, because
-        dynamic overwrite only replaces the leaf partitions it writes and would leave stale
-        sub-partitions behind."""
+        """Run dates of which some version was completed."""
+        parts = self.table(layer_dataset).versions()
+        return sorted(dt.date.fromisoformat(part.removeprefix("run_date=")) for part in parts)
+
+    def write_dates(self, df: DataFrame, layer_dataset: tuple[str, str], dates, fmt: str = "parquet",
+                    partition_by: tuple[str, ...] = ()) -> None:
+        """Replace ``dates`` by the rows of ``df``, which must hold only those dates, in one job.
+        Other dates are left alone."""
         dates = sorted({parse_run_date(d) for d in dates})
-        if not dates:
-            return
-        fresh = [d for d in dates if not path_exists(self.spark, self.date_path(layer_dataset, d))]
-        again = [d for d in dates if d not in fresh]
-        if fresh:
-            part = df.where(F.col("run_date").isin(fresh)) if again else df
-            (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("run_date", *partition_by).format(fmt)
-             .save(self.dataset(layer_dataset)))
-        for d in again:
-            (df.where(F.col("run_date") == F.lit(d)).drop("run_date")
-             .write.mode("overwrite").option("partitionOverwriteMode", "static")
-             .partitionBy(*partition_by).format(fmt).save(self.date_path(layer_dataset, d)))
-        self._mark(layer_dataset, dates)
+        if dates:
+            self.table(layer_dataset).replace(df, [(d,) for d in dates], fmt, partition_by)
+
+    def read_dates(self, layer_dataset: tuple[str, str], schema: T.StructType, run_dates=None, fmt: str = "parquet",
+                   version: int | None = None) -> DataFrame:
+        """Rows of the given (default: all finished) dates. ``version`` reads an older state, 1 being the
+        first that a date had; dates that had no such version give no rows."""
+        parts = None if run_dates is None else [f"run_date={d}" for d in sorted({parse_run_date(d) for d in run_dates})]
+        return self.table(layer_dataset).read(schema, parts, fmt, version)
 
     def write_bronze(self, records: DataFrame, dates) -> None:
         """Replace the given dates of bronze with ``records`` (source, run_date, page, pos,
         record VARIANT), one JSON object per line with every field, nulls included."""
         line = F.to_json(F.struct("source", "page", "pos", "record"))
-        self._write_dates(records.select("run_date", line.alias("value")), BRONZE, dates, "text")
+        self.write_dates(records.select("run_date", line.alias("value")), BRONZE, dates, "text")
 
     def read_bronze(self, run_dates=None) -> DataFrame:
         """Bronze lines of the given (default: all finished) dates as source, run_date, page,
         pos and record (VARIANT)."""
-        dates = self._dates(BRONZE, run_dates)
-        if not dates:
-            return self.spark.createDataFrame(
-                [], "source string, run_date date, page int, pos int, record variant")
         schema = T.StructType([T.StructField("value", T.StringType()),
                                T.StructField("run_date", T.DateType())])
-        lines = (self.spark.read.schema(schema).option("basePath", self.dataset(BRONZE))
-                 .text([self.date_path(BRONZE, d) for d in dates]))
         v = F.parse_json(F.col("value"))
-        return lines.select(
+        return self.read_dates(BRONZE, schema, run_dates, "text").select(
             F.variant_get(v, "$.source", "string").alias("source"), "run_date",
             F.variant_get(v, "$.page", "int").alias("page"),
             F.variant_get(v, "$.pos", "int").alias("pos"),
@@ -156,13 +114,12 @@ class Lake:
         if rows is not None:
             tasks = max(self.spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_FILE))
             hint = [tasks, *hint]
-        df = curated.hint("rebalance", *hint)
-        self._write_dates(df, SILVER, dates, "parquet", ("state_province",))
+        self.write_dates(curated.hint("rebalance", *hint), SILVER, dates, partition_by=("state_province",))
 
-    def read_silver(self, run_dates=None, schema: T.StructType = CURATED_SCHEMA) -> DataFrame:
+    def read_silver(self, run_dates=None, schema: T.StructType = CURATED_SCHEMA, version: int | None = None) -> DataFrame:
         """Curated rows of the given (default: all finished) dates, partition values as text.
         A ``schema`` with further fields reads those too; dates without them give null."""
-        return self._read_parquet_dates(SILVER, schema, run_dates)
+        return self.read_dates(SILVER, schema, run_dates, version=version)
 
     def write_gold(self, summary: DataFrame, dates) -> None:
         """Replace the given dates of the summary, unpartitioned within a date and sorted by
@@ -170,26 +127,7 @@ class Lake:
         df = (summary.select(*SUMMARY_SCHEMA.fieldNames()).repartition("run_date")
               .sortWithinPartitions("run_date", "source", F.col("state_province").asc_nulls_first(),
                                     F.col("brewery_type").asc_nulls_first()))
-        self._write_dates(df, GOLD, dates, "parquet")
-
-    def read_gold(self, run_dates=None) -> DataFrame:
-        return self._read_parquet_dates(GOLD, SUMMARY_SCHEMA, run_dates)
-
-    # helpers --------------------------------------------------------------------------------
-
-    def _dates(self, layer_dataset, run_dates) -> list[dt.date]:
-        done = self.finished(layer_dataset)
-        if run_dates is None:
-            return done
-        wanted = {parse_run_date(d) for d in run_dates}
-        return [d for d in done if d in wanted]
-
-    def _read_parquet_dates(self, layer_dataset, schema: T.StructType, run_dates) -> DataFrame:
-        dates = self._dates(layer_dataset, run_dates)
-        if not dates:
-            return self.spark.createDataFrame([], schema)
-        paths = [self.date_path(layer_dataset, d) for d in dates]
-        df = (self.spark.read.schema(schema)
-              .option("basePath", self.dataset(layer_dataset))
-              .parquet(*paths))
-        return df.select(*schema.fieldNames())
+        self.write_dates(df, GOLD, dates)
+
+    def read_gold(self, run_dates=None, version: int | None = None) -> DataFrame:
+        return self.read_dates(GOLD, SUMMARY_SCHEMA, run_dates, version=version)

@@ -6,13 +6,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from table_rows import rows_of
 from lakestrata.plans.daily import StopRun, backfill, run_daily
 from lakestrata.schema import CURATED_SCHEMA
-from lakestrata.sources.lake import Lake
+from lakestrata.sources.lake import SILVER, Lake
 from lakestrata.sources.snapshots import read_location, read_partitioned, write_by_location, write_partitioned
+from lakestrata.sources.versioned import VersionedTable
 from lakestrata.tables import feed_pages, landed_records
 
 D1, D2 = dt.date(2026, 12, 1), dt.date(2026, 12, 2)
@@ -60,6 +63,47 @@ def test_silver_rerun_replaces_the_whole_date(spark, tmp_path):
     assert not os.path.exists(tmp_path / "lake/silver/breweries/run_date=2026-12-01/state_province=B")
 
 
+def test_rewrite_that_stops_leaves_the_old_date(spark, tmp_path, monkeypatch):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    old = curated_rows(spark, ["A", "B"], D1).unionByName(curated_rows(spark, ["C"], D2))
+    lake.write_silver(old, [D1, D2])
+    # The first write fails in its tasks, the second one before it switches, the third after one date.
+    broken = curated_rows(spark, ["A", "X"]).withColumn(
+        "name", F.when(F.col("state_province") == "X", F.raise_error(F.lit("stopped"))).otherwise(F.col("name")))
+    with pytest.raises(PySparkException):
+        lake.write_silver(broken, [D1])
+    assert sorted(rows_of(lake.read_silver())) == sorted(rows_of(old))
+    switch = VersionedTable._switch
+
+    def stop(table, parts, version, done=0):
+        switch(table, parts[:done], version)
+        raise StopRun(version)
+
+    new = curated_rows(spark, ["N"], D1).unionByName(curated_rows(spark, ["N"], D2))
+    monkeypatch.setattr(VersionedTable, "_switch", stop)
+    with pytest.raises(StopRun):
+        lake.write_silver(new, [D1, D2])
+    assert sorted(rows_of(lake.read_silver())) == sorted(rows_of(old))
+    monkeypatch.setattr(VersionedTable, "_switch", lambda *a: stop(*a, done=1))
+    with pytest.raises(StopRun):
+        lake.write_silver(new, [D1, D2])
+    assert sorted((r.run_date, r.state_province) for r in lake.read_silver().collect()) == [(D1, "N"), (D2, "C")]
+
+
+def test_older_versions_and_emptied_dates(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    for locations in (["A"], ["B", "C"], []):
+        lake.write_silver(curated_rows(spark, locations), [D1])
+    lake.write_silver(curated_rows(spark, ["D"], D2), [D2])
+    assert [r.state_province for r in lake.read_silver().collect()] == ["D"]
+    assert lake.finished(SILVER) == [D1, D2]
+    old = [sorted(r.state_province for r in lake.read_silver(version=n).collect()) for n in (1, 2, 3)]
+    assert old == [["A", "D"], ["B", "C"], []]
+    # A rewrite may read what it replaces.
+    lake.write_silver(lake.read_silver([D2]).withColumn("name", F.lit("again")), [D2])
+    assert [r.name for r in lake.read_silver([D2]).collect()] == ["again"]
+
+
 def test_blank_location_reads_back_as_null(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     lake.write_silver(curated_rows(spark, ["", "x"]), [D1])
@@ -122,8 +166,6 @@ def test_daily_gold_matches_curating_the_bronze_rows(spark, small, tmp_path):
 def test_json_array_documents_round_trip_and_truncation_fails(spark, tmp_path):
     import glob
 
-    import pytest
-    from pyspark.errors import PySparkException
     from py4j.protocol import Py4JJavaError
 
     from lakestrata.sources.raw_json import read_json_arrays, write_json_arrays
@@ -162,15 +204,14 @@ def test_half_written_date_is_redone_whole(spark, small, tmp_path):
         run_daily(spark, pages, lake, stop_hook=stop)
     except StopRun:
         pass
-    # Writes that stopped half way: a location folder with a stray file and no marker, in a
+    # Writes that stopped half way: a version with a stray file that no switch names, in a
     # date that the run writes (12-07) and in one it does not (12-03, rejected).
-    halves = [tmp_path / f"lake/silver/breweries/run_date=2026-12-0{d}/state_province=Stale"
+    halves = [tmp_path / f"lake/silver/breweries/run_date=2026-12-0{d}/_version=v0/state_province=Stale"
               for d in (7, 3)]
     for half in halves:
         half.mkdir(parents=True)
         (half / "part-00000-stray.parquet").write_bytes(b"not parquet")
     run_daily(spark, pages, lake)
-    assert not halves[0].exists()
     finished = lake.finished(("silver", "breweries"))
     assert dt.date(2026, 12, 7) in finished and dt.date(2026, 12, 3) not in finished
     assert sorted(rows_of(lake.read_gold()), key=repr) == expected
