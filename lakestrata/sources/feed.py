@@ -41,14 +41,14 @@ def page_meta(pages: DataFrame) -> DataFrame:
     return meta.dropDuplicates(PAGE_KEY)
 
 
-def end_pages(meta: DataFrame) -> DataFrame:
+def end_pages(meta: DataFrame, keys: list[str] = SNAPSHOT) -> DataFrame:
     """Per snapshot, the first status-200 page with a falsy body (null when none)."""
     is_end = (F.col("status") == 200) & F.col("falsy")
-    return meta.groupBy(*SNAPSHOT).agg(F.min(F.when(is_end, F.col("page"))).alias("end_page"))
+    return meta.groupBy(*keys).agg(F.min(F.when(is_end, F.col("page"))).alias("end_page"))
 
 
-def snapshot_bounds(meta: DataFrame) -> DataFrame:
-    """One row per snapshot describing its list.
+def snapshot_bounds(meta: DataFrame, keys: list[str] = SNAPSHOT) -> DataFrame:
+    """One row per snapshot (or other set of pages with the same ``keys``) describing its list.
 
     Columns: end_page (null without end), fetch_ok, pages_before, first_not_array (first
     valid page before the end whose body is not an array), records (array elements before
@@ -56,10 +56,10 @@ def snapshot_bounds(meta: DataFrame) -> DataFrame:
     """
     # Both sides hold one small row per page or snapshot (no bodies), so a plain join is
     # cheap at any size.
-    m = meta.join(end_pages(meta), SNAPSHOT)
+    m = meta.join(end_pages(meta, keys), keys)
     before = (F.col("page") >= 1) & (F.col("page") < F.col("end_page"))
     bad = (F.col("status") != 200) | F.col("kind").isNull()
-    agg = m.groupBy(*SNAPSHOT).agg(
+    agg = m.groupBy(*keys).agg(
         F.first("end_page").alias("end_page"),
         F.count_if(before).alias("pages_before"),
         F.max(before & bad).alias("any_bad"),
@@ -71,7 +71,7 @@ def snapshot_bounds(meta: DataFrame) -> DataFrame:
     fetch_ok = (F.col("end_page").isNotNull()
                 & (F.col("pages_before") == F.col("end_page") - 1)
                 & ~F.coalesce(F.col("any_bad"), F.lit(False)))
-    return agg.select(*SNAPSHOT, "end_page", fetch_ok.alias("fetch_ok"), "pages_before",
+    return agg.select(*keys, "end_page", fetch_ok.alias("fetch_ok"), "pages_before",
                       "first_not_array", "records")
 
 
