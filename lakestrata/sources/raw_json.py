@@ -39,16 +39,15 @@ def write_json_arrays(df: DataFrame, root: str, keys: list[str], order: list[str
     date), elements in ``order``, every field kept with nulls and Unicode unescaped. A write
     replaces the documents of the run dates it holds; a group without rows writes nothing.
 
-    The first and last element of each group come from an aggregate (one small row per
-    group, joined back as a checked broadcast), so no window has to hold a group: rows are
-    sorted (spilling as needed) and streamed into their document."""
+    Equal elements are counted and written next to each other, so the first and the last one of a
+    group are known from an aggregate (one small row per group, joined back as a checked broadcast).
+    No window has to hold a group: rows are sorted (spilling as needed) and streamed into their document."""
     elem = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
-    pos = F.struct(*order)
-    bounds = df.groupBy(*keys).agg(F.min(pos).alias("_first"), F.max(pos).alias("_last"))
-    rows = df.select(*keys, *order, elem.alias("_elem"), pos.alias("_pos")) \
-        .join(checked_small(bounds), keys)
-    line = F.concat(F.when(F.col("_pos") == F.col("_first"), F.lit("[\n    ")).otherwise(F.lit("    ")),
-                    F.col("_elem"),
+    elements = df.select(*keys, F.struct(*order, elem.alias("_elem")).alias("_pos")).groupBy(*keys, "_pos").count()
+    bounds = elements.groupBy(*keys).agg(F.min("_pos").alias("_first"), F.max("_pos").alias("_last"))
+    rows = elements.join(checked_small(bounds), keys)
+    copies = F.array_join(F.array_repeat("_pos._elem", F.col("count").cast("int")), ",\n    ")
+    line = F.concat(F.when(F.col("_pos") == F.col("_first"), F.lit("[\n    ")).otherwise(F.lit("    ")), copies,
                     F.when(F.col("_pos") == F.col("_last"), F.lit("\n]")).otherwise(F.lit(",")))
     key_cols = [f"_k{i}" for i in range(len(keys))]
     out = rows.select(*[F.col(k).cast("string").alias(c) for k, c in zip(keys, key_cols)],

@@ -170,6 +170,8 @@ def test_json_array_documents_round_trip_and_truncation_fails(spark, tmp_path):
 
     from lakestrata.sources.raw_json import read_json_arrays, write_json_arrays
     rows = [("2026-12-01", "s", 1, i, f"n{i}", None if i % 2 else "Kärnten") for i in range(5)]
+    # Copies of the first and the last element, and a third element with the slot of another.
+    rows += [rows[0], rows[4], rows[4], ("2026-12-01", "s", 1, 0, "other", None)]
     df = spark.createDataFrame(rows, "run_date string, source string, page int, pos int, "
                                      "name string, state string")
     root = str(tmp_path / "arrays")
@@ -179,7 +181,7 @@ def test_json_array_documents_round_trip_and_truncation_fails(spark, tmp_path):
     text = open(docs[0], encoding="utf-8").read()
     assert text.startswith("[") and text.rstrip().endswith("]") and "Kärnten" in text
     back = read_json_arrays(spark, root)
-    assert sorted((r.pos, r.state) for r in back.collect()) == [(i, r[5]) for i, r in enumerate(rows)]
+    assert sorted((r.pos, r.name, r.state) for r in back.collect()) == sorted(r[3:] for r in rows)
     # Deliberately corrupted copy of the document, cut in the middle, made up for this test.
     broken = tmp_path / "broken" / "doc.txt"
     broken.parent.mkdir()
