@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from lakestrata.functions.text import canonical_key
 from lakestrata.operators import history as H
 from lakestrata.operators import matching as M
+from lakestrata.operators import places
 from lakestrata.operators import summarize as S
 from lakestrata.operators.impute import impute_missing_type as _impute
 from lakestrata.operators.quality import silver_key_check as _silver_key_check
 from lakestrata.operators.sketches import distinct_count
+from lakestrata.plans.distinct import DistinctByRange
 from lakestrata.schema import CURATED_SCHEMA, LOCATION, RECORD_FIELDS, SNAPSHOT
 from lakestrata.session import scratch_path
 from lakestrata.sources.lake import Lake, parse_run_date
@@ -449,3 +451,15 @@ def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_missing_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted types for curated records whose type is null or blank."""
     return _impute(curated_breweries(spark, data_dir))
+
+
+def nearest_known_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proposed location for every curated brewery without one, from the nearest brewery that has one."""
+    return places.nearest_known_location(curated_breweries(spark, data_dir))
+
+
+def distinct_breweries_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct breweries of every source over every range of its run dates, and those gone at its end."""
+    sketches = DistinctByRange(spark, scratch_path(spark, "distinct-sketches"))
+    sketches.add(curated_breweries(spark, data_dir))
+    return sketches.ranges()

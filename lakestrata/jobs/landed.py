@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from lakestrata.operators import curate as C
 from lakestrata.operators import quality as Q
+from lakestrata.operators.history import scd2_history, values_at_fetch
 from lakestrata.operators.sketches import approx_distinct, frequent_values
+from lakestrata.operators.spelling import misspelt_values
 from lakestrata.operators.summarize import group_count
+from lakestrata.plans.changes import ChangingSummary
 from lakestrata.schema import CURATED_SCHEMA, LOCATION, SLOT, SNAPSHOT
 from lakestrata.session import scratch_path
 from lakestrata.sources.lake import Lake
@@ -340,3 +343,23 @@ SELECT source, strftime(run_date, '%Y-%m-%d') AS run_date, CAST(page AS BIGINT)
        CAST(pos AS BIGINT) AS pos, id, name, brewery_type, state_province, state, longitude, latitude
 FROM landed_records
 """
+
+
+def values_at_fetch_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each landed record's values were still current on the day it arrived."""
+    landed = landed_records(spark, data_dir)
+    return values_at_fetch(landed, scd2_history(C.as_read_back(C.curate(landed))))
+
+
+def summary_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's new and corrected records changed the stored brewery counts."""
+    summary = ChangingSummary(spark, scratch_path(spark, "changing-summary"))
+    summary.apply(landed_records(spark, data_dir))
+    return summary.changes()
+
+
+def misspelt_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare spellings of locations with the common spelling that they most likely stand for."""
+    rows = landed_records(spark, data_dir).select(*SLOT, F.col(LOCATION).alias("value")).distinct()
+    counts = rows.where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
+    return misspelt_values(counts).withColumnRenamed("value", LOCATION)

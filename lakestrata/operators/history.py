@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestrata.functions.compare import any_differs, differs, null_safe_keys
+from lakestrata.operators.curate import as_read_back, distinct_slots, fill_fallback
 from lakestrata.operators.dates import snapshot_dates
 from lakestrata.operators.joins import checked_small, join_small
 from lakestrata.operators.summarize import summarize
-from lakestrata.schema import CURATED_FIELDS, LOCATION, SNAPSHOT
+from lakestrata.schema import CURATED_FIELDS, LOCATION, SLOT, SNAPSHOT
 
 VALUE_FIELDS = [f for f in CURATED_FIELDS if f != "id"]
 
@@ -236,3 +237,26 @@ def extend_open(open_versions: DataFrame, snapshot: DataFrame) -> DataFrame:
     versions = F.array_compact(F.array(F.when(had, stays), F.when(has & ~same, opens)))
     return (joined.select("source", "id", F.explode(versions).alias("v")).select("source", "id", "v.*")
             .withColumn("current", F.col("valid_to").isNull()).select(*HISTORY_COLUMNS))
+
+
+def values_at_fetch(landed: DataFrame, history: DataFrame) -> DataFrame:
+    """Whether the values of every landed record with an id were those of the brewery's version that was
+    valid on the day the record was fetched.
+
+    ``history`` holds the versions of the same records after curation. ``outcome`` is current, outdated, or
+    absent where no version was valid; ``version_from`` names the version. Versions and records of a brewery
+    are put in the order of their dates and read once, so no record is paired with all versions."""
+    values = F.struct(*VALUE_FIELDS)
+    filled = as_read_back(fill_fallback(distinct_slots(landed.where(F.col("id").isNotNull()))))
+    records = filled.select("source", "id", F.to_date("fetched_at").alias("day"), F.struct("run_date", "page", "pos").alias("slot"),
+                            values.alias("own"))
+    versions = history.select("source", "id", F.col("valid_from").alias("day"),
+                              F.struct("valid_from", "valid_to", values.alias("values")).alias("version"))
+    in_order = (Window.partitionBy("source", "id").orderBy("day", F.col("slot").isNotNull())
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    met = (records.unionByName(versions, allowMissingColumns=True)
+           .withColumn("version", F.last("version", ignorenulls=True).over(in_order)).where(F.col("slot").isNotNull()))
+    valid = F.col("version").isNotNull() & (F.col("version.valid_to").isNull() | (F.col("version.valid_to") > F.col("day")))
+    outcome = (F.when(~valid, "absent").when(differs(F.col("own"), F.col("version.values")), "outdated").otherwise("current"))
+    return met.select("source", "slot.*", "id", F.when(valid, F.col("version.valid_from")).alias("version_from"),
+                      outcome.alias("outcome")).select(*SLOT, "id", "version_from", "outcome")
