@@ -24,6 +24,11 @@ def share(key: str, parts: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts
 
 
+def held_out(key: str, parts: int, part: int) -> Column:
+    """Whether a row belongs to the part that models don't learn from; false without a key."""
+    return F.coalesce(share(key, parts) == part, F.lit(False)).alias("held_out")
+
+
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document consists of passages of 400 bytes that occur elsewhere too."""
     found = repeats.repeated_passages(read_table(spark, data_dir, "documents"))
@@ -61,7 +66,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = language.learn_profiles(docs.where(share("doc_id", 5) != 0))
     found = language.identify(docs.select("doc_id", "text"), profiles)
     return found.select("row.doc_id", F.col("out.lang").alias("lang_pred"), "out.score").select(
-        "doc_id", (share("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+        "doc_id", held_out("doc_id", 5, 0), "lang_pred", "score")
 
 
 def write_tokens(docs: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir))
     return scored.select("row.doc_id", "out.score").select(
-        "doc_id", (share("doc_id", 3) == 1).alias("held_out"), "score",
+        "doc_id", held_out("doc_id", 3, 1), "score",
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
 
 

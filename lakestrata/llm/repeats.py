@@ -35,6 +35,8 @@ from lakestrata.session import stage_parquet
 GAP = 128                # places among which an anchor is chosen; a power of two
 PART_BYTES = 4_000_000   # longer texts are examined in overlapping parts of about this size
 SAMPLED_TEXTS = 2_000    # texts from which splitters are taken; they only balance the buckets
+SAMPLED_BYTES = 50_000
+BUCKET_BYTES = 64_000_000   # text whose suffixes one task sorts
 
 WHOLE, MIXED, KNOWN = 0, 1, 2   # what a mark says about its windows
 # ``route`` is the bucket that compares the windows of an anchor; -1 deals them by their own hashes.
@@ -183,10 +185,11 @@ def _marks(start: np.ndarray, count, kind, route=-1) -> np.ndarray:
 
 
 def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Rows that share a key, null included, are told apart by a tag of their text."""
+    """Every row gets an id and a tag, two hashes of its key and text with about 80 bits in all. Rows that share
+    a key, null included, so have names of their own; equal rows share one, and their result."""
     content: Column = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
-    return docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))).alias("id"),
-                       (F.xxhash64(content) % 30_000).cast("short").alias("tag"),
+    return docs.select(F.xxhash64(F.col(key), content).alias("id"),
+                       (F.hash(content) % 30_000).cast("short").alias("tag"),
                        F.col(key).alias("key"), content.alias("text"))
 
 
@@ -196,11 +199,14 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield piece, piece.column("text").to_pylist()
 
 
-def _splitters(docs: DataFrame, length: int, buckets: int) -> np.ndarray:
-    """Leading tokens that cut the suffixes of sampled texts into equal ranges."""
+def _splitters(docs: DataFrame, count: int, length: int, buckets: int) -> np.ndarray:
+    """Leading tokens that cut the suffixes of sampled texts into equal ranges. Of a long text the sample
+    takes a stretch of SAMPLED_BYTES."""
     hasher, tokens = Hasher(), [np.zeros(0, np.uint64)]
-    rate = F.xxhash64("id", "tag") % F.lit(max(1, docs.count() // SAMPLED_TEXTS)) == 0
-    sample = docs.where(rate & (F.length("text") < 50_000)).select("text").limit(2 * SAMPLED_TEXTS)
+    rate = F.xxhash64("id", "tag") % F.lit(max(1, count // SAMPLED_TEXTS)) == 0
+    spare = F.greatest(F.length("text") - SAMPLED_BYTES, F.lit(0))
+    stretch = F.col("text").substr((F.pmod("id", spare + 1) + 1).cast("int"), F.lit(SAMPLED_BYTES))
+    sample = docs.where(rate).select(stretch.alias("text")).limit(2 * SAMPLED_TEXTS)
     for data, _, _, ends in _parts([bytes(r.text) for r in sample.toLocalIterator()], length):
         tokens.append(suffixes(data, ends, length, hasher)[3])
     every = np.sort(np.concatenate(tokens))
@@ -214,8 +220,9 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     A document's marks may come in several binaries; KNOWN and MIXED marks are none of the
     result and are to be ignored."""
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    splitters = spark.sparkContext.broadcast(_splitters(docs, length, buckets))
+    count, size = docs.agg(F.count(F.lit(1)), F.sum(F.length("text"))).first()
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(size or 0) // BUCKET_BYTES))
+    splitters = spark.sparkContext.broadcast(_splitters(docs, count, length, buckets))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, split = Hasher(), splitters.value

@@ -144,12 +144,12 @@ class Network:
                 back = back * z + d_own @ u.T
         return g
 
-    def fit(self, x: np.ndarray, mask: np.ndarray, label: np.ndarray, epochs: int, seed: int = 0,
+    def fit(self, x: np.ndarray, mask: np.ndarray, label: np.ndarray, steps: int, seed: int = 0,
             batch: int = 256, rate: float = 0.01) -> None:
-        """Adam over shuffled batches."""
+        """Adam over shuffled batches, in whole passes of ``steps`` steps at least."""
         rng, step = np.random.default_rng(seed), 0
         m, v = ({n: np.zeros_like(p) for n, p in self.p.items()} for _ in range(2))
-        for _ in range(epochs):
+        while step < steps:
             order = rng.permutation(len(label))
             for s in range(0, len(order), batch):
                 at, step = order[s:s + batch], step + 1
@@ -203,8 +203,8 @@ class Model:
         return np.maximum.reduceat(out, np.cumsum([0, *map(len, begins)])[:-1])
 
 
-def train(texts: list[bytes], toxic: np.ndarray, epochs: int = 8, seed: int = 0) -> Model:
-    """Train on windows of labelled texts.
+def train(texts: list[bytes], toxic: np.ndarray, steps: int = 150, seed: int = 0) -> Model:
+    """Train on windows of labelled texts, for as many steps however few they are.
 
     A label says only that some passage of a text is toxic. A toxic text gives its two windows
     with the strongest inputs; a clean text gives its strongest one and two others."""
@@ -223,7 +223,7 @@ def train(texts: list[bytes], toxic: np.ndarray, epochs: int = 8, seed: int = 0)
     for i, w in enumerate(windows):
         x[:len(w), i], mask[:len(w), i] = w, True
     network = Network(seed)
-    network.fit(x, mask, np.array(labels, np.float32), epochs, seed)
+    network.fit(x, mask, np.array(labels, np.float32), steps, seed)
     return Model(inputs, network)
 
 
@@ -232,18 +232,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, key: str =
                  longest: int = 50_000) -> Model | None:
     """Fit on a bounded sample: at most ``most`` labelled documents of each class.
 
-    ``usable`` selects rows of ``labels``; the sample is the same on every run. Texts of over
-    ``longest`` characters are left out of the training sample only. Returns None if either class
-    has no document."""
+    ``usable`` selects rows of ``labels``; the sample is the same on every run. Of a text of over ``longest``
+    characters the sample takes a stretch of that length, from a place given by the text's hash. Of several
+    texts with one key it takes the smallest. Returns None if either class has no document."""
     rows = labels.where(usable & F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(
         F.col(key).alias("labelled"), F.col(label).alias("label"))
     chosen = [rows.where(F.col("label") == v).orderBy(F.xxhash64("labelled"), "labelled").limit(most)
               for v in (0, 1)]
     sample = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(
-        F.broadcast(chosen[0].union(chosen[1])), F.col("key") == F.col("labelled")).where(
-        F.length("text") <= longest)
-    found = sorted((r.key, int(r.label), bytes(r.text)) for r in sample.select(
-        "key", "label", F.col("text").cast("binary").alias("text")).dropDuplicates(["key"]).collect())
+        F.broadcast(chosen[0].union(chosen[1])), F.col("key") == F.col("labelled")).where(F.col("text").isNotNull())
+    spare = F.greatest(F.length("text") - longest, F.lit(0))
+    stretch = F.col("text").substr((F.pmod(F.xxhash64("text"), spare + 1) + 1).cast("int"), F.lit(longest)).cast("binary")
+    rows = sample.select("key", F.struct("label", stretch.alias("text")).alias("one")).groupBy("key").agg(F.min("one").alias("one"))
+    found = sorted((r.key, int(r.one.label), bytes(r.one.text)) for r in rows.collect())
     toxic = np.array([r[1] for r in found], int)
     if len(set(toxic.tolist())) < 2:
         return None

@@ -49,3 +49,14 @@ def test_odd_documents(odd_docs, no_docs):
     docs = odd_docs.where("length(text) < 20000 OR text IS NULL")
     check(docs, [r.text for r in docs.collect()], 400)
     assert repeats.repeated_passages(no_docs).count() == 0
+
+
+def test_rows_without_keys_and_long_texts_only(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SAMPLED_BYTES", 500)
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcd", k=rng.randint(600, 700))) for _ in range(1_500)]
+    texts += [t + "!" for t in texts[:300]]
+    rows = [(None if i % 3 else i // 300, t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert len(repeats._splitters(repeats._identified(df, "doc_id", "text"), len(texts), 200, 8)) == 7
+    check(df, texts, 200)

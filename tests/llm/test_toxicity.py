@@ -75,3 +75,9 @@ def test_every_passage_of_half_a_window_lies_whole_in_one():
     for n in range(half, 400):
         starts = toxicity._windows(n)
         assert all(any(s <= at and at + half <= s + toxicity.WINDOW for s in starts) for at in range(n - half + 1))
+
+
+def test_few_documents_are_enough_to_learn():
+    rows = made_up(90, 6)
+    model = toxicity.train([t.encode() for _, t, _ in rows], np.array([y for *_, y in rows])).start()
+    assert ((model.scores([t.encode() for _, t, _ in rows]) >= 0.7) == [y == 1 for *_, y in rows]).mean() > 0.95
