@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata.llm import decontaminate, jobs, mixing, simhash, token_files, toxicity
-from lakestrata.session import scratch_path
+from lakestrata.session import scratch_path, stage_parquet
 from lakestrata.tables import read_table
 
 
@@ -19,9 +19,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    found = simhash.near_duplicates(docs).where("doc_id <> component").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every near-duplicate group: that with the smallest id, rows without one last.
+
+    Rows are told apart by numbers, not by their ids, which may be missing or repeated. The numbered rows
+    are written first, so that a row keeps its number when a task is repeated."""
+    rows = stage_parquet(docs.select(F.monotonically_increasing_id().alias("n"), F.struct(*docs.columns).alias("row")), "numbered")
+    found = simhash.near_duplicates(rows.select("n", "row.text"), key="n")
+    order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "n")
+    copies = found.join(found.groupBy("component").count().where("count > 1"), "component", "left_semi")
+    ranked = rows.select("n", order.alias("order")).join(copies.select("n", "component"), "n")
+    kept = ranked.groupBy("component").agg(F.min("order").alias("order")).select(F.col("order.n").alias("n"))
+    return rows.join(copies.join(kept, "n", "left_anti"), "n", "left_anti").select("row.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
