@@ -25,10 +25,10 @@ class Versions:
         rows = self.spark.read.schema("version int, folder string").parquet(path)
         return [r.folder for r in rows.orderBy("version").collect()]
 
-    def add(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
-        """Write ``df`` as the next folder and record it; returns its number, from 1."""
+    def add(self, df: DataFrame, partition_by: tuple[str, ...] = (), prefix: str = "v") -> int:
+        """Write ``df`` as the next folder and record it; returns its number, from 1. ``prefix`` begins its name."""
         version = len(self.recorded()) + 1
-        folder = f"change=v{version}-{uuid.uuid4().hex[:12]}"
+        folder = f"change={prefix}{version}-{uuid.uuid4().hex[:12]}"
         df.write.mode("error").partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         (self.spark.createDataFrame([(version, folder)], "version int, folder string").coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_current"))

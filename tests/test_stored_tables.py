@@ -9,7 +9,7 @@ import pytest
 
 from lakestrata.jobs import curated as jobs
 from lakestrata.operators.curate import curate
-from lakestrata.operators.history import merge_effects
+from lakestrata.operators.history import merge_effects, scd2_history
 from lakestrata.plans.current import CurrentTable
 from lakestrata.plans.history import HistoryTable
 from lakestrata.schema import CURATED_SCHEMA
@@ -87,6 +87,20 @@ def test_extending_leaves_closed_versions_in_place(spark, tmp_path):
             ("a", "A", 1, 2), ("a", "A2", 2, None), ("b", "B", 1, 3), ("c", "C", 3, None)}
 
 
+def test_corrected_and_earlier_dates(spark, tmp_path):
+    table = HistoryTable(spark, str(tmp_path / "history"))
+    table.extend(snapshot(spark, 1, a="A", b="B"))
+    table.extend(snapshot(spark, 3, a="A", b="B2", c="C"))
+    table.extend(snapshot(spark, 3, a="A3", b="B"))
+    whole = scd2_history(snapshot(spark, 1, a="A", b="B").unionByName(snapshot(spark, 3, a="A3", b="B")))
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, whole.collect()))
+    with pytest.raises(ValueError):
+        table.extend(snapshot(spark, 2, a="A2"))
+    table.extend(snapshot(spark, 5, b="B"))
+    assert {(r.id, r.valid_from.day, r.valid_to and r.valid_to.day) for r in table.read().collect()} == {
+        ("a", 1, 3), ("a", 3, 5), ("b", 1, None)}
+
+
 def test_one_more_date_equals_all_dates_at_once(spark, data_root):
     folder = f"{data_root}/sf0.01"
     for extended, whole in ((jobs.scd2_extend, jobs.scd2_history),
