@@ -12,6 +12,7 @@ from lakestrata.operators import history as H
 from lakestrata.operators import matching as M
 from lakestrata.operators import places
 from lakestrata.operators import summarize as S
+from lakestrata.operators.dependencies import field_dependencies as _field_dependencies
 from lakestrata.operators.impute import impute_missing_type as _impute
 from lakestrata.operators.quality import silver_key_check as _silver_key_check
 from lakestrata.operators.sketches import distinct_count
@@ -463,3 +464,8 @@ def distinct_breweries_by_range(spark: SparkSession, data_dir: str) -> DataFrame
     sketches = DistinctByRange(spark, scratch_path(spark, "distinct-sketches"))
     sketches.add(curated_breweries(spark, data_dir))
     return sketches.ranges()
+
+
+def field_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest sets of brewery fields that determine a further field, with their exceptions."""
+    return _field_dependencies(curated_breweries(spark, data_dir))
