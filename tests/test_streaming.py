@@ -5,9 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from lakestrata.plans.daily import StopRun
 from lakestrata.plans.ingest import bronze_columns, stage_ingest
 from lakestrata.schema import LANDED_SCHEMA
+from lakestrata.sources.lake import Lake
 from lakestrata.streaming.curate import CuratedStream
+from lakestrata.streaming.gold import GoldStream
 from lakestrata.streaming.ingest import PageStreamIngest
 from lakestrata.streaming.watermark import watermark_counts
 
@@ -91,3 +97,29 @@ def test_later_copy_with_lower_slot_replaces_the_kept_row(spark, tmp_path):
     assert rows == {"1": ("first page", "A"), "2": ("other", None)}
     counts = {(r.state_province, r.qtd_breweries) for r in cur.counts().collect()}
     assert counts == {("A", 1), (None, 1)}
+
+
+def test_pages_reach_gold_once_their_list_is_whole(spark, tmp_path, monkeypatch):
+    """Made-up pages in any order, with repeats, an error page and a stop in the middle of a batch."""
+    d = dt.date(2026, 12, 1)
+    batches = [
+        [("a", d, 3, at(1, 5), 200, "[]"), ("a", d, 1, at(1, 1), 200, json.dumps([rec(1) | {"street": "Elm"}, rec(2)]))],
+        [("b", d, 1, at(1, 1), 500, "x"), ("b", d, 2, at(1, 1), 200, "[]"), ("c", d, 1, at(2), 200, json.dumps([rec(5)]))],
+        [("a", d, 2, at(2, 7), 200, json.dumps([rec(3), rec(1, "again")])), ("a", d, 4, at(3), 500, "late"), ("a", d, 3, at(1, 5), 200, "[]")],
+        [("c", d, 2, at(1), 200, "[]"), ("a", d, 1, at(1, 1), 200, json.dumps([rec(1) | {"street": "Elm"}, rec(2)]))]]
+    src = write_batches(spark, str(tmp_path / "in"), batches, FEED)
+    gold = GoldStream(spark, str(tmp_path / "stream"))
+    write = Lake.write_gold
+
+    def stop(*args):
+        monkeypatch.setattr(Lake, "write_gold", write)
+        raise StopRun("gold")
+
+    monkeypatch.setattr(Lake, "write_gold", stop)
+    with pytest.raises(StreamingQueryException):
+        gold.start(stream(spark, src, FEED)).awaitTermination()
+    assert gold.lake.read_gold().count() == 0
+    gold.start(stream(spark, src, FEED)).awaitTermination()
+    assert {(r.source, r.qtd_breweries, r.ready_at) for r in gold.summary().collect()} == {("a", 3, at(2, 7)), ("c", 1, at(2))}
+    streets = gold.lake.read_bronze().selectExpr("try_variant_get(record, '$.street', 'string') street").distinct()
+    assert {r.street for r in streets.collect()} == {"Elm", None}
