@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakestrata.llm import jobs, url_filter
 
+# Made-up URLs, some of them deliberately malformed.
 URLS = [
     "https://www.example.com/en/1.html", "http://example.com/en/", "http://example.com/en", "http://EXAMPLE.com/EN/2",
     "http://a.b.net/es/1?x=://net/fr/", "http://net/fr/", "http://mynet/fr/", "ftp://x.net#/es/", "http://x.net?/es/", "x.net/es/", "", None,
