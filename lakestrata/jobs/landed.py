@@ -11,6 +11,7 @@ from lakestrata.operators.history import scd2_history, values_at_fetch
 from lakestrata.operators.sketches import approx_distinct, frequent_values
 from lakestrata.operators.spelling import misspelt_values
 from lakestrata.operators.summarize import group_count
+from lakestrata.plans.as_of import CuratedVersions
 from lakestrata.plans.changes import ChangingSummary
 from lakestrata.schema import CURATED_SCHEMA, LOCATION, SLOT, SNAPSHOT
 from lakestrata.session import scratch_path
@@ -363,3 +364,29 @@ def misspelt_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = landed_records(spark, data_dir).select(*SLOT, F.col(LOCATION).alias("value")).distinct()
     counts = rows.where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
     return misspelt_values(counts).withColumnRenamed("value", LOCATION)
+
+
+def silver_as_of_day(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """The curated layer as it stood at the end of ``day`` (default: the latest run date)."""
+    landed = landed_records(spark, data_dir)
+    versions = CuratedVersions(spark, scratch_path(spark, "curated-versions"))
+    versions.store(landed)
+    last = day or landed.agg(F.max("run_date")).first()[0]
+    return versions.read(last or "0001-01-01")
+
+
+SILVER_AS_OF_DAY_SQL = """
+WITH days AS (SELECT DISTINCT source, run_date, CAST(fetched_at AS DATE) AS stored_on FROM landed_records),
+versions AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY source, run_date ORDER BY stored_on) AS version FROM days),
+latest AS (SELECT source, run_date, MAX(stored_on) AS stored_on, MAX(version) AS version FROM versions
+           WHERE stored_on <= (SELECT MAX(run_date) FROM landed_records) GROUP BY source, run_date),
+kept AS (
+  SELECT r.*, v.version, v.stored_on,
+         ROW_NUMBER() OVER (PARTITION BY r.source, r.run_date, r.id ORDER BY r.page, r.pos) AS rn
+  FROM landed_records r JOIN latest v ON r.source = v.source AND r.run_date = v.run_date
+  WHERE CAST(r.fetched_at AS DATE) <= v.stored_on)
+SELECT source, run_date, id, name, brewery_type, address_1, address_2, address_3, city,
+       postal_code, country, longitude, latitude, phone, website_url, state,
+       NULLIF(COALESCE(state_province, state, 'Unknown'), '') AS state_province, version, stored_on
+FROM kept WHERE rn = 1
+"""

@@ -13,7 +13,7 @@ CASES = [
     (landed, "blank_location_rows"), (landed, "location_fallback_usage"),
     (landed, "group_count_raw"), (landed, "validate_required"), (landed, "validation_gate"),
     (landed, "preview_rows"), (landed, "stage_row_counts"), (landed, "silver_quality_counts"),
-    (landed, "curate_silver"), (landed, "backfill_range"), (landed, "raw_json_roundtrip"),
+    (landed, "curate_silver"), (landed, "silver_as_of_day"), (landed, "backfill_range"), (landed, "raw_json_roundtrip"),
     (landed, "json_array_roundtrip"), (landed, "required_field_rates"),
     (landed, "duplicate_id_report"), (landed, "resent_records"), (landed, "location_variants"),
     (landed, "approx_top_locations"), (curated, "changed_field_counts"),
