@@ -31,15 +31,15 @@ def parse_body(body: Column) -> Column:
                   F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
-def body_kind(body: Column) -> Column:
+def body_kind(body: Column, value: Column | None = None) -> Column:
     """Top-level JSON kind of a text: array, object, string, number, boolean or null.
 
     Null when the text is not exactly one complete JSON value (white space around it is
-    allowed)."""
+    allowed). ``value`` is the parsed text, where the caller has it already."""
     first = F.substring(_trimmed(body), 1, 1)
     kind = (F.when(first == "[", "array").when(first == "{", "object").when(first == '"', "string")
             .when(first.isin("t", "f"), "boolean").when(first == "n", "null").otherwise("number"))
-    return F.when(parse_body(body).isNotNull(), kind)
+    return F.when((parse_body(body) if value is None else value).isNotNull(), kind)
 
 
 def array_elements(body: Column) -> Column:

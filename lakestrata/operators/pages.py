@@ -9,13 +9,15 @@ from lakestrata.functions import json as J
 from lakestrata.operators.dates import snapshot_dates
 from lakestrata.operators.joins import checked_small
 from lakestrata.schema import PAGE_KEY, PAGE_SIZE, RECORD_FIELDS, SLOT, SNAPSHOT
+from lakestrata.session import materialize
 from lakestrata.sources.feed import (decoded_objects, end_pages, page_elements, page_meta,
                                      snapshot_bounds)
 
 
-def readable_snapshots(pages: DataFrame) -> DataFrame:
-    """Snapshots fetched completely whose pages before the end are all arrays."""
-    bounds = snapshot_bounds(page_meta(pages))
+def readable_snapshots(pages: DataFrame, meta: DataFrame | None = None) -> DataFrame:
+    """Snapshots fetched completely whose pages before the end are all arrays. ``meta`` is what
+    ``page_meta`` gives for the pages, where the caller has it already."""
+    bounds = snapshot_bounds(page_meta(pages) if meta is None else meta)
     return bounds.where(F.col("fetch_ok") & F.col("first_not_array").isNull())
 
 
@@ -86,8 +88,8 @@ def running_total(df: DataFrame, keys: list[str], order: str, value: str, out: s
 
 def page_progress(pages: DataFrame) -> DataFrame:
     """Elements per page before the end of each readable snapshot and the running total."""
-    meta = page_meta(pages)
-    ok = checked_small(readable_snapshots(pages).select(*SNAPSHOT, "end_page"))
+    meta = materialize(page_meta(pages))
+    ok = checked_small(readable_snapshots(pages, meta).select(*SNAPSHOT, "end_page"))
     listed = (meta.join(ok, SNAPSHOT).where(F.col("page") < F.col("end_page"))
               .select(*PAGE_KEY, F.col("elements").cast("bigint").alias("page_rows")))
     return running_total(listed, SNAPSHOT, "page", "page_rows", "running_rows").select(
@@ -97,7 +99,7 @@ def page_progress(pages: DataFrame) -> DataFrame:
 def shape_violations(pages: DataFrame) -> DataFrame:
     """Pages before the end (status 200, valid JSON) that are not arrays, and array elements
     that are not objects: page, pos (null for a page) and reason."""
-    meta = page_meta(pages)
+    meta = materialize(page_meta(pages))
     ends = checked_small(end_pages(meta).where(F.col("end_page").isNotNull()))
     page_rows = (meta.join(ends, SNAPSHOT)
                  .where((F.col("page") < F.col("end_page")) & (F.col("status") == 200)
@@ -121,7 +123,7 @@ def decode_report(pages: DataFrame) -> DataFrame:
 def short_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Array pages inside a list, other than its last page, with fewer than ``page_size``
     elements. Such pages do not end paging."""
-    meta = page_meta(pages)
+    meta = materialize(page_meta(pages))
     ends = checked_small(end_pages(meta).where(F.col("end_page").isNotNull()))
     return (meta.join(ends, SNAPSHOT)
             .where((F.col("page") < F.col("end_page") - 1) & (F.col("kind") == "array")
@@ -131,7 +133,7 @@ def short_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def pages_after_end(pages: DataFrame) -> DataFrame:
     """Pages captured after a snapshot's end page."""
-    meta = page_meta(pages)
+    meta = materialize(page_meta(pages))
     ends = checked_small(end_pages(meta).where(F.col("end_page").isNotNull()))
     return (meta.join(ends, SNAPSHOT).where(F.col("page") > F.col("end_page"))
             .select(*PAGE_KEY, "status"))

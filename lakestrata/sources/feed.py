@@ -11,6 +11,9 @@ The work is split so that response bodies are never shuffled:
 * :func:`snapshot_bounds` aggregates those per snapshot (one small row each),
 * :func:`page_elements` decodes and explodes only the bodies before each end, after a
   broadcast join with the bounds when their size allows.
+
+Jobs that need both the scalars and the elements of all pages parse each body only once, with
+:func:`decoded_pages`, and store its result.
 """
 
 from __future__ import annotations
@@ -41,6 +44,23 @@ def page_meta(pages: DataFrame) -> DataFrame:
     return meta.dropDuplicates(PAGE_KEY)
 
 
+def decoded_pages(pages: DataFrame) -> DataFrame:
+    """The columns of :func:`page_meta` with one row for each element of an array body (``pos`` from 0 and
+    ``elem``) and one row, with a null ``pos``, for any other page.
+
+    Identical page copies are dropped first, which shuffles the bodies; each is then parsed once."""
+    python_json_semantics(pages.sparkSession)
+    body = F.col("body")
+    parsed = pages.select(*PAGE_KEY, "status", "fetched_at", "body").dropDuplicates(PAGE_KEY).withColumn("value", J.parse_body(body))
+    kinds = parsed.select(*PAGE_KEY, "status", "fetched_at", "body", J.body_kind(body, F.col("value")).alias("kind"),
+                          F.try_variant_get("value", "$", "array<variant>").alias("list"))
+    is_array = F.col("kind") == "array"
+    return kinds.select(
+        *PAGE_KEY, "status", "fetched_at", "kind", F.when(is_array, F.size("list")).alias("elements"),
+        F.when(is_array, F.size("list") == 0).otherwise(J.is_falsy(body, F.col("kind"))).alias("falsy"),
+        F.posexplode_outer("list").alias("pos", "elem"))
+
+
 def end_pages(meta: DataFrame, keys: list[str] = SNAPSHOT) -> DataFrame:
     """Per snapshot, the first status-200 page with a falsy body (null when none)."""
     is_end = (F.col("status") == 200) & F.col("falsy")

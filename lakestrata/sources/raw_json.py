@@ -22,7 +22,7 @@ TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 def write_json_lines(df: DataFrame, root: str) -> None:
     """One JSON object per line, one folder per run date; nulls kept, repeats kept. A write
     replaces only the run dates it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("ignoreNullFields", "false").option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
      .partitionBy("run_date").json(root))
 

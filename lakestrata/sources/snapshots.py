@@ -17,8 +17,9 @@ from lakestrata.sources.lake import parse_run_date, path_exists
 
 
 def write_dated(df: DataFrame, root: str) -> None:
-    """One folder per run date; each write replaces only the dates it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """One folder per run date; each write replaces only the dates it holds. Rows are rebalanced by date
+    first, so that a date gets few files and a large one several."""
+    (df.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date").parquet(root))
 
 

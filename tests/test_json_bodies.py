@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakestrata.functions import json as J
 from lakestrata.operators.pages import schema_report
 from lakestrata.plans.ingest import stage_ingest
+from lakestrata.sources.feed import decoded_pages, page_meta
 from lakestrata.session import python_json_semantics
 
 # Made-up bodies, some deliberately broken.
@@ -52,3 +53,17 @@ def test_numbers_with_a_fraction_are_double(spark):
     df = pages(spark, ["[%s,%s]" % (record("a", whole=3, part=10.0), record("b", whole=2**70, part=1)), "[]"])
     got = {r.field: r.data_type for r in schema_report(df).collect()}
     assert (got["whole"], got["part"]) == ("bigint", "double")
+
+
+def test_a_body_is_parsed_in_one_place(spark):
+    plan = decoded_pages(pages(spark, ["[1]"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("parse_json" in step.lower() or "parsejson" in step.lower() for step in plan.splitlines()) == 1
+
+
+def test_decoded_pages_agree_with_page_metadata(spark):
+    bodies = ["[1, null, {}]", "[]", " [ ] ", "{}", '{"a": 1}', "null", '""', '"x"', "0", "-0.0", "7", "false", "true", "[1", "[1] 2", ""]
+    rows = pages(spark, bodies)
+    decoded = decoded_pages(rows.union(rows))
+    described = decoded.where("pos IS NULL OR pos = 0").drop("pos", "elem")
+    assert sorted(map(tuple, described.collect())) == sorted(map(tuple, page_meta(rows).select(*described.columns).collect()))
+    assert [(r.page, r.pos) for r in decoded.where("pos IS NOT NULL").orderBy("page", "pos").collect()] == [(1, 0), (1, 1), (1, 2)]
