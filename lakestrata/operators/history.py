@@ -1,9 +1,8 @@
 """Change tracking across a source's run dates: diffs, churn, presence, trends, alerts,
 a current-state table and versioned (type 2) history.
 
-Consecutive snapshots are aligned by shifting each snapshot's rows to its source's next run
-date (a broadcast of the one-row-per-snapshot date table, checked for size) and joining on
-(source, run_date, id), so every comparison is one shuffle keyed by brewery id.
+Consecutive snapshots are compared by a window over the run dates of each brewery id, next to its
+source's own dates (one row per snapshot, broadcast if small), so every comparison is one shuffle.
 """
 
 from __future__ import annotations
@@ -39,16 +38,29 @@ def shift_to_next(df: DataFrame, dates: DataFrame) -> DataFrame:
             .drop("run_date").withColumnRenamed("next_date", "run_date"))
 
 
-def aligned(curated: DataFrame, how: str = "full_outer") -> DataFrame:
+def aligned(curated: DataFrame, how: str = "full_outer", fields: list[str] = VALUE_FIELDS) -> DataFrame:
     """Each (source, run_date after the first, id) with its row ``c`` and the row ``p`` of the
-    source's previous run date; ``in_cur`` and ``in_prev`` tell which sides exist."""
-    dates = _dates(curated)
-    rows = keyed(curated).select(*SNAPSHOT, "id", *VALUE_FIELDS)
-    cur = rows.select(*SNAPSHOT, "id", F.struct(*VALUE_FIELDS).alias("c"))
-    prev = shift_to_next(rows, dates).select(*SNAPSHOT, "id", F.struct(*VALUE_FIELDS).alias("p"))
-    joined = cur.join(prev, [*SNAPSHOT, "id"], how)
-    later = dates.where(F.col("prev_date").isNotNull()).select(*SNAPSHOT)
-    return (joined.join(later, SNAPSHOT)
+    source's previous run date; ``in_cur`` and ``in_prev`` tell which sides exist. With ``how``
+    "inner" only ids on both dates are returned. Only ``fields`` of the rows are read.
+
+    Rows are shuffled once, by source and id: copies are dropped there, and a window over the run
+    dates of one id finds its neighbours. An id that the next run date lacks gives a row for that date."""
+    rows = (curated.where(F.col("id").isNotNull()).select(*SNAPSHOT, "id", F.struct(*fields).alias("c"))
+            .join(_dates(curated).select(*SNAPSHOT, "prev_date", "next_date"), SNAPSHOT)
+            .repartition("source", "id").dropDuplicates([*SNAPSHOT, "id"]))
+    dates_of_id = Window.partitionBy("source", "id").orderBy("run_date")
+    near = rows.withColumns({"before": F.lag(F.struct("run_date", "c")).over(dates_of_id),
+                             "after": F.lead("run_date").over(dates_of_id)})
+    previous = F.when(F.col("before.run_date") == F.col("prev_date"), F.col("before.c"))
+    here = F.when(F.col("prev_date").isNotNull(), F.struct("run_date", "c", previous.alias("p")))
+    if how == "inner":
+        out = near.select("source", "id", here.alias("pair")).where("pair.p IS NOT NULL")
+    else:
+        ended = F.col("next_date").isNotNull() & ~F.col("after").eqNullSafe(F.col("next_date"))
+        nothing = F.when(F.lit(False), F.col("c"))
+        gone = F.when(ended, F.struct(F.col("next_date").alias("run_date"), nothing.alias("c"), F.col("c").alias("p")))
+        out = near.select("source", "id", F.explode(F.array_compact(F.array(here, gone))).alias("pair"))
+    return (out.select("source", "pair.run_date", "id", "pair.c", "pair.p")
             .withColumn("in_cur", F.col("c").isNotNull())
             .withColumn("in_prev", F.col("p").isNotNull()))
 
@@ -63,7 +75,7 @@ def snapshot_diff(curated: DataFrame) -> DataFrame:
 
 def name_changes(curated: DataFrame) -> DataFrame:
     """Breweries whose name differs from the source's previous run date."""
-    a = aligned(curated, "inner")
+    a = aligned(curated, "inner", ["name"])
     return (a.where(differs(F.col("c.name"), F.col("p.name")))
             .select("source", "id", "run_date", F.col("p.name").alias("old_name"),
                     F.col("c.name").alias("new_name")))
@@ -84,7 +96,7 @@ def changed_field_counts(curated: DataFrame) -> DataFrame:
 
 def churn_by_location(curated: DataFrame) -> DataFrame:
     """Ids opened (by their new location) and closed (by their old location) per date."""
-    a = aligned(curated)
+    a = aligned(curated, fields=[LOCATION])
     opened = a.where(~F.col("in_prev")).select(*SNAPSHOT, F.col(f"c.{LOCATION}").alias(LOCATION),
                                                F.lit(1).alias("o"), F.lit(0).alias("x"))
     closed = a.where(~F.col("in_cur")).select(*SNAPSHOT, F.col(f"p.{LOCATION}").alias(LOCATION),
