@@ -101,8 +101,14 @@ def duplicate_id_report(landed: DataFrame) -> DataFrame:
 
 def resent_records(landed: DataFrame) -> DataFrame:
     """Slots that first-arrival deduplication drops, with the kept slot and whether any
-    record field differs from it (null equals null)."""
-    slots = distinct_slots(landed.select(*SLOT, *RECORD_FIELDS))
+    record field differs from it (null equals null).
+
+    Ids with more than one slot are found from narrow columns first; only their rows are shuffled whole."""
+    place, keys = F.struct("page", "pos"), [*SNAPSHOT, "id"]
+    repeated = checked_small(landed.groupBy(*keys).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                             .where("first <> last").select(*[F.col(k).alias(f"_{k}") for k in keys]))
+    slots = distinct_slots(landed.select(*SLOT, *RECORD_FIELDS).join(
+        repeated, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_semi"))
     payload = [f for f in RECORD_FIELDS if f != "id"]
     kept = first_arrival(slots, [*SNAPSHOT, "id"], ["page", "pos"], payload)
     s, k = slots.alias("s"), kept.alias("k")
