@@ -99,6 +99,19 @@ def test_later_copy_with_lower_slot_replaces_the_kept_row(spark, tmp_path):
     assert counts == {("A", 1), (None, 1)}
 
 
+def files_per_folder(table):
+    folders = [f.parent for f in table.rglob("*.parquet")]
+    return {folder: folders.count(folder) for folder in folders}
+
+
+def test_a_batch_writes_one_file_of_rows_into_each_part(spark, tmp_path):
+    src = write_batches(spark, str(tmp_path / "in"), [[landed_row(1, i, "n", id_=str(i)) for i in range(200)]], LANDED_SCHEMA)
+    cur = CuratedStream(spark, str(tmp_path / "stream"), buckets=2)
+    cur.start(stream(spark, src, LANDED_SCHEMA)).awaitTermination()
+    assert cur.curated().count() == 200
+    assert list(files_per_folder(tmp_path / "stream" / "curated").values()) == [1, 1]
+
+
 def test_pages_reach_gold_once_their_list_is_whole(spark, tmp_path, monkeypatch):
     """Made-up pages in any order, with repeats, an error page and a stop in the middle of a batch."""
     d = dt.date(2026, 12, 1)
