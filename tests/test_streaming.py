@@ -112,6 +112,19 @@ def test_a_batch_writes_one_file_of_rows_into_each_part(spark, tmp_path):
     assert list(files_per_folder(tmp_path / "stream" / "curated").values()) == [1, 1]
 
 
+def test_a_batch_writes_one_file_of_counts_into_each_part(spark, tmp_path):
+    rows = [landed_row(1, i, "n", loc=f"L{i}", id_=str(i)) for i in range(200)]
+    cur = CuratedStream(spark, str(tmp_path / "stream"), buckets=2)
+    # Nothing merges small shuffle partitions here, as on large inputs.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        cur.process(spark.createDataFrame(rows, LANDED_SCHEMA), 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert cur.counts().count() == 200
+    assert list(files_per_folder(tmp_path / "stream" / "counts").values()) == [1, 1]
+
+
 def test_pages_reach_gold_once_their_list_is_whole(spark, tmp_path, monkeypatch):
     """Made-up pages in any order, with repeats, an error page and a stop in the middle of a batch."""
     d = dt.date(2026, 12, 1)
