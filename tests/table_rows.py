@@ -22,3 +22,8 @@ def normalize(rows):
 
 def rows_of(df):
     return [tuple(r) for r in df.collect()]
+
+
+def shuffles(df):
+    """The lines of the plan of ``df`` that shuffle rows by keys."""
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
