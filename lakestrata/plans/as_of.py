@@ -48,13 +48,15 @@ class CuratedVersions:
         chosen = sorted({parse_run_date(d) for d in days} & arrived)
         if not chosen:
             return
-        rows = join_small(landed.select(*SLOT, "fetched_at", *RECORD_FIELDS),
-                          versions.where(F.col("stored_on").isin(chosen)), SNAPSHOT)
-        known = fill_fallback(rows.where(F.to_date("fetched_at") <= F.col("stored_on")))
-        curated = first_arrival(known, [*SNAPSHOT, "stored_on", "version", "id"], ["page", "pos"],
-                                [f for f in RECORD_FIELDS if f != "id"])
-        stored = as_read_back(curated).select(*SNAPSHOT, *CURATED_FIELDS, "version", "stored_on")
-        self.table.replace(stored.hint("rebalance", "stored_on"), [(d,) for d in chosen])
+        # Each record is shuffled once, to the place of its brewery, where all versions are then formed and
+        # written. Records without an id are one group, so only the first of each day goes there.
+        payload = [f for f in RECORD_FIELDS if f != "id"]
+        records = fill_fallback(landed.select(*SLOT, F.to_date("fetched_at").alias("day"), *RECORD_FIELDS))
+        nameless = first_arrival(records.where("id IS NULL"), [*SNAPSHOT, "day", "id"], ["page", "pos"], payload)
+        placed = records.where("id IS NOT NULL").unionByName(nameless).repartition(*SNAPSHOT, "id")
+        known = join_small(placed, versions.where(F.col("stored_on").isin(chosen)), SNAPSHOT).where("day <= stored_on")
+        curated = first_arrival(known, [*SNAPSHOT, "stored_on", "version", "id"], ["page", "pos"], payload)
+        self.table.replace(as_read_back(curated).select(*SNAPSHOT, *CURATED_FIELDS, "version", "stored_on"), [(d,) for d in chosen])
 
     def read(self, day: dt.date | str) -> DataFrame:
         """Of each snapshot the latest version stored by the end of ``day``."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
-from table_rows import rows_of
+from table_rows import rows_of, shuffles
 
 from lakestrata.operators.curate import as_read_back, curate
 from lakestrata.plans.as_of import CuratedVersions
@@ -68,3 +68,10 @@ def test_no_records(spark, odd, tmp_path):
     versions = CuratedVersions(spark, str(tmp_path / "v"))
     versions.store(landed_records(spark, odd).limit(0))
     assert versions.read("2026-12-14").isEmpty()
+
+
+def test_records_are_shuffled_before_they_are_multiplied_by_versions(spark, odd, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(VersionedTable, "replace", lambda self, df, values: stored.append(shuffles(df)))
+    CuratedVersions(spark, str(tmp_path / "v")).store(landed_records(spark, odd))
+    assert stored[0] and not any("stored_on" in line or "version" in line for line in stored[0])
