@@ -257,11 +257,14 @@ def values_at_fetch(landed: DataFrame, history: DataFrame) -> DataFrame:
 
     ``history`` holds the versions of the same records after curation. ``outcome`` is current, outdated, or
     absent where no version was valid; ``version_from`` names the version. Versions and records of a brewery
-    are put in the order of their dates and read once, so no record is paired with all versions."""
-    values = F.struct(*VALUE_FIELDS)
-    filled = as_read_back(fill_fallback(distinct_slots(landed.where(F.col("id").isNotNull()))))
-    records = filled.select("source", "id", F.to_date("fetched_at").alias("day"), F.struct("run_date", "page", "pos").alias("slot"),
-                            values.alias("own"))
+    are put in the order of their dates and read once, so no record is paired with all versions. Values are
+    compared by 128-bit hashes, so that only these are shuffled."""
+    # A null leaves a hash as it was, so the hash also takes in which values are null.
+    compared = [*VALUE_FIELDS, *[F.col(f).isNull() for f in VALUE_FIELDS]]
+    values = F.struct(F.xxhash64(F.lit(1), *compared), F.xxhash64(F.lit(2), *compared))
+    filled = as_read_back(fill_fallback(landed.where(F.col("id").isNotNull())))
+    records = distinct_slots(filled.select(*SLOT, "id", F.to_date("fetched_at").alias("day"), values.alias("own"))).select(
+        "source", "id", "day", F.struct("run_date", "page", "pos").alias("slot"), "own")
     versions = history.select("source", "id", F.col("valid_from").alias("day"),
                               F.struct("valid_from", "valid_to", values.alias("values")).alias("version"))
     in_order = (Window.partitionBy("source", "id").orderBy("day", F.col("slot").isNotNull())

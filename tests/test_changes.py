@@ -11,7 +11,7 @@ from table_rows import rows_of
 
 from lakestrata.jobs import curated, landed
 from lakestrata.operators.curate import as_read_back, curate
-from lakestrata.operators.history import VALUE_FIELDS, scd2_history
+from lakestrata.operators.history import VALUE_FIELDS, scd2_history, values_at_fetch
 from lakestrata.operators.spelling import misspelt_values
 from lakestrata.operators.summarize import summarize
 from lakestrata.plans.changes import ChangingSummary
@@ -149,3 +149,11 @@ def test_values_at_fetch_time(spark, data):
     got = rows_of(landed.values_at_fetch_time(spark, data))
     assert len(got) == len(expected) and set(got) == expected
     assert {r[-1] for r in got} >= {"current", "outdated"}
+
+
+def test_records_are_compared_with_versions_by_hashes(spark, data):
+    records = landed_records(spark, data)
+    history = scd2_history(as_read_back(curate(records)))
+    plan = values_at_fetch(records, history)._jdf.queryExecution().executedPlan().toString()
+    # Copies of a record are dropped once only its hashes are left.
+    assert "first(own" in plan and "first(website_url" not in plan
