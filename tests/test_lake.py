@@ -190,6 +190,14 @@ def test_json_array_documents_round_trip_and_truncation_fails(spark, tmp_path):
         read_json_arrays(spark, str(broken.parent)).collect()
 
 
+def test_json_lines_are_written_where_they_are_read(spark, tmp_path):
+    from lakestrata.sources.raw_json import read_json_lines, write_json_lines
+    df = spark.range(0, 90, 1, 3).selectExpr("id", "date_add(date'2026-12-01', cast(id % 2 as int)) run_date")
+    write_json_lines(df, str(tmp_path / "lines"))
+    assert [len(list(day.glob("*.json"))) for day in (tmp_path / "lines").glob("run_date=*")] == [3, 3]
+    assert sorted(rows_of(read_json_lines(spark, str(tmp_path / "lines"), df.schema))) == sorted(rows_of(df))
+
+
 def test_half_written_date_is_redone_whole(spark, small, tmp_path):
     pages = feed_pages(spark, small)
     clean = Lake(spark, str(tmp_path / "clean"))
