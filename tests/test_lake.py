@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from table_rows import rows_of
+from table_rows import rows_of, shuffles
 from lakestrata.plans.daily import StopRun, backfill, run_daily
 from lakestrata.schema import CURATED_SCHEMA
 from lakestrata.sources.lake import SILVER, Lake
@@ -190,6 +190,16 @@ def test_json_array_documents_round_trip_and_truncation_fails(spark, tmp_path):
         read_json_arrays(spark, str(broken.parent)).collect()
 
 
+def test_json_array_elements_are_shuffled_only_to_their_document(spark, tmp_path, monkeypatch):
+    from lakestrata.sources import raw_json
+    plans, small = [], raw_json.checked_small
+    monkeypatch.setattr(raw_json, "checked_small", lambda df: plans.extend(shuffles(df)) or small(df))
+    df = spark.range(20).selectExpr("'2026-12-01' run_date", "'s' source", "id page", "id pos")
+    raw_json.write_json_arrays(df, str(tmp_path / "arrays"), ["run_date", "source"], ["page", "pos"])
+    assert raw_json.read_json_arrays(spark, str(tmp_path / "arrays")).count() == 20
+    assert plans and not any("_pos" in line for line in plans)
+
+
 def test_json_lines_are_written_where_they_are_read(spark, tmp_path):
     from lakestrata.sources.raw_json import read_json_lines, write_json_lines
     df = spark.range(0, 90, 1, 3).selectExpr("id", "date_add(date'2026-12-01', cast(id % 2 as int)) run_date")
