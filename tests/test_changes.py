@@ -153,7 +153,7 @@ def test_values_at_fetch_time(spark, data):
 
 def test_records_are_compared_with_versions_by_hashes(spark, data):
     records = landed_records(spark, data)
-    history = scd2_history(as_read_back(curate(records)))
+    history = spark.createDataFrame([], scd2_history(as_read_back(curate(records))).schema)
     plan = values_at_fetch(records, history)._jdf.queryExecution().executedPlan().toString()
     # Copies of a record are dropped once only its hashes are left.
     assert "first(own" in plan and "first(website_url" not in plan
