@@ -69,6 +69,15 @@ def test_partners_among_many_lines_with_a_common_passage(spark):
     assert repeats(spark, texts) == {(i, 0): (i - 1, 0) for i in range(1, 800, 2)}
 
 
+def test_rare_runs_are_kept_once_for_all_sizes(spark):
+    common, rng = "abcdefghijklmnopqrstuvwxyz0123456789-+" * 3, random.Random(2)
+    texts = [common[:rng.randint(60, 114)] + f"{i % 40:08}" for i in range(200)]
+    found = lines._lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text")
+    rows = lines._rare_runs(found, found.select("hash").distinct()).collect()
+    assert rows and len(rows) == len({(r.hash, r.run) for r in rows})
+    assert all(r.at <= r.size / 5 + 1 for r in rows)
+
+
 def test_short_lines_meet_in_a_bucket(spark):
     rng = random.Random(4)
     texts = []
