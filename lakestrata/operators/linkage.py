@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestrata.functions.text import canonical_key
+from lakestrata.operators.joins import join_small
 from lakestrata.session import stage_parquet
 
 FIELDS = ["name", "address_1", "city", "postal_code", "phone", "website_url"]
@@ -58,21 +59,27 @@ def candidate_pairs(a: DataFrame, b: DataFrame) -> DataFrame:
     return pairs[0].unionByName(pairs[1]).select("source", "a", "b").distinct()
 
 
-def _compared(pairs: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
-    """Pairs with ``pattern``, the agreement of all fields as one number in base 4."""
-    met = (pairs.join(a.select("source", F.col("id").alias("a"), F.col("v").alias("va")), ["source", "a"])
-           .join(b.select("source", F.col("id").alias("b"), F.col("v").alias("vb")), ["source", "b"]))
+def _compared(met: DataFrame) -> DataFrame:
+    """Pairs with ``pattern``, the agreement of all fields of ``va`` and ``vb`` as one number in base 4."""
     levels = [agreement(F.col(f"va.{f}"), F.col(f"vb.{f}")) * 4 ** n for n, f in enumerate(FIELDS)]
     return met.select("source", "a", "b", reduce(Column.__add__, levels).cast("int").alias("pattern"))
 
 
+def _with_values(pairs: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
+    return (pairs.join(a.select("source", F.col("id").alias("a"), F.col("v").alias("va")), ["source", "a"])
+            .join(b.select("source", F.col("id").alias("b"), F.col("v").alias("vb")), ["source", "b"]))
+
+
 def _random_pairs(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Every record of ``b`` with about RANDOM_PARTNERS records of ``a`` from its source, chosen by hashes."""
+    """Every record of ``b`` with about RANDOM_PARTNERS records of ``a`` from its source, chosen by hashes.
+
+    Records bring their values along, so that the many pairs are compared where they are made."""
     parts = F.greatest(F.lit(1), F.floor(F.col("n") / RANDOM_PARTNERS))
     size = a.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
-    dealt = [rows.join(size, "source").select("source", F.col("id").alias(name), F.pmod(F.xxhash64("id", F.lit(name)), parts).alias("part"))
-             for rows, name in ((a, "a"), (b, "b"))]
-    return dealt[0].join(dealt[1], ["source", "part"]).select("source", "a", "b")
+    dealt = [join_small(rows, size, "source").select(
+        "source", F.col("id").alias(name), F.col("v").alias(f"v{name}"), F.pmod(F.xxhash64("id", F.lit(name)), parts).alias("part"))
+        for rows, name in ((a, "a"), (b, "b"))]
+    return dealt[0].join(dealt[1], ["source", "part"])
 
 
 def _levels(patterns: np.ndarray) -> np.ndarray:
@@ -109,7 +116,7 @@ def link_directories(a: DataFrame, b: DataFrame, least: float = 0.9) -> DataFram
     the likeliest record, then to the one with the smallest id. Only shares of agreement
     patterns, at most 4^6 of them, reach Spark's driver."""
     a, b = (stage_parquet(_normalized(rows).dropDuplicates(["source", "id"]), "directory") for rows in (a, b))
-    met = stage_parquet(_compared(candidate_pairs(a, b), a, b), "compared")
+    met = stage_parquet(_compared(_with_values(candidate_pairs(a, b), a, b)), "compared")
 
     def patterns(compared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         rows = compared.groupBy("pattern").count().orderBy("pattern").collect()
@@ -118,7 +125,7 @@ def link_directories(a: DataFrame, b: DataFrame, least: float = 0.9) -> DataFram
     sizes = a.groupBy("source").count().join(b.groupBy("source").agg(F.count(F.lit(1)).alias("n")), "source")
     pairs = sizes.agg(F.sum(F.col("count").cast("double") * F.col("n"))).first()[0] or 0.0
     found, count = patterns(met)
-    chance, _ = match_probabilities(found, count, *patterns(_compared(_random_pairs(a, b), a, b)), pairs)
+    chance, _ = match_probabilities(found, count, *patterns(_compared(_random_pairs(a, b))), pairs)
     good = [(int(p), float(c)) for p, c in zip(found, chance) if c >= least]
     likely = met.join(F.broadcast(a.sparkSession.createDataFrame(good, "pattern int, probability double")), "pattern")
     best = likely.groupBy("source", "b").agg(F.min(F.struct((-F.col("probability")).alias("order"), "a")).alias("best"))

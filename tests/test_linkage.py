@@ -37,6 +37,18 @@ def test_links(spark):
     assert linkage.link_directories(none, none).count() == 0
 
 
+def test_random_pairs_bring_their_values(spark):
+    rng = random.Random(5)
+    values = {f"{n}": brewery(rng, n) for n in range(60)}
+    rows = linkage._normalized(spark.createDataFrame([("s", k, *v) for k, v in values.items()], SCHEMA))
+    pairs = linkage._random_pairs(rows, rows)
+    own = {r.id: r.v for r in rows.collect()}
+    got = pairs.collect()
+    assert len(got) >= 10 * 60 and all(r.va == own[r.a] and r.vb == own[r.b] for r in got)
+    # Two joins deal the records and one lets them meet; no other follows for their values.
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 3
+
+
 def test_weights_are_learned():
     """Patterns drawn from known shares of agreement give these shares back."""
     rng = np.random.default_rng(3)
