@@ -51,8 +51,10 @@ class GoldStream:
     def process(self, batch: DataFrame, number: int) -> None:
         pages = batch.select(*PAGES_SCHEMA.fieldNames())
         pages.write.mode("overwrite").partitionBy("run_date").parquet(f"{self.root}/received/batch={number}")
-        page_meta(pages).write.mode("overwrite").parquet(f"{self.root}/described/batch={number}")
-        touched = materialize(pages.select(*SNAPSHOT).distinct())
+        # The stored copy is read from here on: each use of the batch itself would fetch its pages from the source again.
+        stored = self.spark.read.schema(PAGES_SCHEMA).parquet(f"{self.root}/received/batch={number}")
+        page_meta(stored).write.mode("overwrite").parquet(f"{self.root}/described/batch={number}")
+        touched = materialize(stored.select(*SNAPSHOT).distinct())
         dates = [r.run_date for r in touched.select("run_date").distinct().collect()]
         ready = materialize(self._lists(dates).join(touched, SNAPSHOT, "left_semi").select(*SNAPSHOT))
         if not ready.isEmpty():

@@ -125,6 +125,20 @@ def test_a_batch_writes_one_file_of_counts_into_each_part(spark, tmp_path):
     assert list(files_per_folder(tmp_path / "stream" / "counts").values()) == [1, 1]
 
 
+def test_a_batch_of_pages_is_fetched_from_its_source_once(spark, tmp_path):
+    rows = [("a", dt.date(2026, 12, 1), 1, at(1), 200, json.dumps([rec(1)])), ("a", dt.date(2026, 12, 1), 2, at(1), 200, "[]")]
+    fetched = spark.sparkContext.accumulator(0)
+
+    def fetch(row):
+        fetched.add(1)
+        return row
+
+    gold = GoldStream(spark, str(tmp_path / "stream"))
+    gold.process(spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(fetch), FEED), 0)
+    assert fetched.value == len(rows)
+    assert [r.qtd_breweries for r in gold.summary().collect()] == [1]
+
+
 def test_pages_reach_gold_once_their_list_is_whole(spark, tmp_path, monkeypatch):
     """Made-up pages in any order, with repeats, an error page and a stop in the middle of a batch."""
     d = dt.date(2026, 12, 1)
