@@ -78,6 +78,16 @@ def test_rare_runs_are_kept_once_for_all_sizes(spark):
     assert all(r.at <= r.size / 5 + 1 for r in rows)
 
 
+def test_texts_are_gathered_once(spark, monkeypatch):
+    staged, stage = [], lines.stage_parquet
+    monkeypatch.setattr(lines, "stage_parquet", lambda df, label: staged.append(label) or stage(df, label))
+    common = "abcdefghijklmnopqrstuvwxyz0123456789-+" * 3
+    texts = [common + f"{i:04}" for i in range(40)]
+    assert repeats(spark, texts) == {(i, 0): (0, 0) for i in range(1, 40)}
+    # The lines share crowded buckets, so pairs are compared twice.
+    assert staged.count("line-links") == 2 and staged.count("line-texts") == 1
+
+
 def test_short_lines_meet_in_a_bucket(spark):
     rng = random.Random(4)
     texts = []
